@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendready.functions import DEFAULT_AS_OF
 from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_freshness
-from sendready.plans import repair, validate
+from sendready.plans import audience_checks, engagement, repair, subscribers, validate
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
@@ -89,3 +89,121 @@ def validate_campaign_audiences(spark: SparkSession, root: str,
     ds = DataSet(spark, root)
     return validate.validate_campaign_audiences(
         ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of)
+
+
+# Engagement events ------------------------------------------------------------------------
+
+def dedupe_engagement_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event: the earliest delivery."""
+    return engagement.dedupe_events(DataSet(spark, root).engagement_events)
+
+
+def campaign_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events and subscribers per campaign and event type."""
+    return engagement.campaign_engagement_summary(DataSet(spark, root).engagement_events)
+
+
+def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts by type with late arrivals."""
+    return engagement.daily_event_counts(DataSet(spark, root).engagement_events)
+
+
+def audience_engagement_profile(spark: SparkSession, root: str,
+                                as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Recently engaged and bounced members per campaign."""
+    ds = DataSet(spark, root)
+    return engagement.audience_engagement_profile(ds.campaign_audience, ds.engagement_events, as_of)
+
+
+def top_engaged_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 keys with the most distinct events."""
+    return engagement.top_engaged_subscribers(DataSet(spark, root).engagement_events, 100)
+
+
+def event_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Events pointing at unknown subscribers or unlisted campaigns."""
+    ds = DataSet(spark, root)
+    return engagement.event_orphans(ds.engagement_events, ds.subscribers, ds.campaigns)
+
+
+def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct subscribers per campaign."""
+    return engagement.campaign_reach_approx(DataSet(spark, root).engagement_events)
+
+
+def subscriber_activity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of events per subscriber."""
+    return engagement.subscriber_activity_quantiles(DataSet(spark, root).engagement_events)
+
+
+def ingest_engagement_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land events: quarantine rejected rows, keep one row per event, partition by event date.
+
+    ``target`` is the landed table's folder; by default a fresh folder in the
+    shared area.  Rerunning into the same target adds no rows.
+    """
+    target = target or run_dir(spark, "engagement_events")
+    accepted, rejected = engagement.split_events(DataSet(spark, root).engagement_events)
+    landed = VersionedTable(spark, f"{target}/landed")
+    existing = landed.read() if landed.exists() else None
+    next_state = engagement.landed_events(accepted, existing)
+    VersionedTable(spark, f"{target}/quarantine").write(
+        rejected, schema=engagement.REJECTED_EVENT_SCHEMA)
+    landed.write(next_state, partition_by=["event_date"])
+    return landed.read().select(*engagement.EVENT_COLUMNS)
+
+
+# Subscribers ------------------------------------------------------------------------------
+
+#: Column policy of the subscriber replication: the address is hashed, the
+#: country is not replicated, everything else passes.
+SUBSCRIBER_POLICY = {"email": "hash", "country": "block"}
+SUBSCRIBER_SALT = "pepper-2026"
+
+
+def apply_column_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers replicated under the column policy."""
+    return subscribers.apply_column_policy(DataSet(spark, root).subscribers, SUBSCRIBER_POLICY,
+                                           SUBSCRIBER_SALT)
+
+
+def latest_subscriber_state(spark: SparkSession, root: str) -> DataFrame:
+    """Most recently synced live row per subscriber."""
+    return subscribers.latest_subscriber_state(DataSet(spark, root).subscribers)
+
+
+def subscriber_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Status values and how consent treats them."""
+    return subscribers.subscriber_status_profile(DataSet(spark, root).subscribers)
+
+
+def subscriber_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose live rows disagree on status."""
+    return subscribers.subscriber_key_conflicts(DataSet(spark, root).subscribers)
+
+
+def shared_email_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses held by several subscriber keys."""
+    return subscribers.shared_email_keys(DataSet(spark, root).subscribers)
+
+
+def subscriber_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of every subscriber."""
+    return subscribers.subscriber_history_scd2(DataSet(spark, root).subscribers)
+
+
+# Audience checks --------------------------------------------------------------------------
+
+def members_in_many_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers in five or more campaign audiences."""
+    return audience_checks.members_in_many_campaigns(DataSet(spark, root).campaign_audience, 5)
+
+
+def campaign_email_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses reached under several keys within a campaign."""
+    return audience_checks.campaign_email_collisions(DataSet(spark, root).campaign_audience)
+
+
+def audience_repeat_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded twice and row ids with conflicting contents."""
+    return audience_checks.audience_repeat_loads(DataSet(spark, root).campaign_audience)
