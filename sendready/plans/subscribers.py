@@ -122,7 +122,7 @@ SELECT subscriber_key,
        coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), [])
          AS statuses,
        bool_or(status IS NULL) AS has_null_status, count(*) AS rows,
-       arg_max(status, (_synced, coalesce(status, ''))) AS latest_status,
+       arg_max_null(status, (_synced, status)) AS latest_status,
        CASE WHEN bool_or(coalesce(lower(status) = 'unsubscribed', false)) THEN 'excluded'
             ELSE 'eligible' END AS consent_decision
 FROM subscribers WHERE _deleted = false GROUP BY subscriber_key
