@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sendready.functions import DEFAULT_AS_OF
 from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_freshness
-from sendready.plans import audience_checks, engagement, repair, subscribers, validate
+from sendready.operators.audience import live_rows
+from sendready.operators.schema import conform
+from sendready.plans import audience_checks, engagement, exports, repair, subscribers, validate
+from sendready.plans.preview import preview_sql as run_preview
+from sendready.sources import csv_parts, inventory
+from sendready.sources.exports import data_lines
+from sendready.sources.tables import SCHEMAS
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
@@ -207,3 +213,126 @@ def campaign_email_collisions(spark: SparkSession, root: str) -> DataFrame:
 def audience_repeat_loads(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded twice and row ids with conflicting contents."""
     return audience_checks.audience_repeat_loads(DataSet(spark, root).campaign_audience)
+
+
+# Source exports ---------------------------------------------------------------------------
+
+def ingest_audience_exports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Type every export line, quarantine unloadable ones and write the landed audience table."""
+    target = target or run_dir(spark, "landed_audience")
+    raw = DataSet(spark, root).audience_export
+    VersionedTable(spark, f"{target}/quarantine").write(exports.quarantined_lines(raw))
+    landed = VersionedTable(spark, f"{target}/landed")
+    landed.write(exports.landed_lines(raw))
+    return landed.read()
+
+
+def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines that cannot be loaded, with the reason."""
+    return exports.quarantined_lines(DataSet(spark, root).audience_export)
+
+
+def export_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: lines, repeats, headers, bad dates and blank keys."""
+    return exports.export_file_report(DataSet(spark, root).audience_export)
+
+
+def load_audience_snapshot(spark: SparkSession, root: str, target: str | None = None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the replicated audience with each campaign's latest export.
+
+    The new rows are written as a complete version before readers switch to
+    it; a report with total rows and distinct keys is written beside it.
+    """
+    target = target or run_dir(spark, "replicated_audience")
+    raw = DataSet(spark, root).audience_export
+    VersionedTable(spark, f"{target}/quarantine").write(exports.quarantined_lines(raw))
+    table = VersionedTable(spark, f"{target}/table")
+    table.write(exports.snapshot_load(raw, as_of), schema=SCHEMAS["campaign_audience"])
+    loaded = table.read()
+    VersionedTable(spark, f"{target}/report").write(exports.snapshot_report(loaded))
+    return loaded
+
+
+def upsert_audience_parts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Keyed add-and-update import of the latest export parts into the live audience."""
+    ds = DataSet(spark, root)
+    table = VersionedTable(spark, target or run_dir(spark, "audience_upsert"))
+    table.write(exports.upsert_parts(ds.audience_export, ds.campaign_audience))
+    return table.read()
+
+
+def sync_audience_snapshot(spark: SparkSession, root: str, target: str | None = None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Re-sync the warehouse audience from the snapshot, soft-deleting vanished rows."""
+    ds = DataSet(spark, root)
+    table = VersionedTable(spark, target or run_dir(spark, "audience_sync"))
+    table.write(exports.sync_snapshot(ds.audience_export, ds.campaign_audience, as_of,
+                                      "soft_delete"))
+    return table.read()
+
+
+def sync_audience_snapshot_live(spark: SparkSession, root: str, target: str | None = None,
+                                as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Re-sync the warehouse audience from the snapshot, removing vanished rows."""
+    ds = DataSet(spark, root)
+    table = VersionedTable(spark, target or run_dir(spark, "audience_sync_live"))
+    table.write(exports.sync_snapshot(ds.audience_export, ds.campaign_audience, as_of, "live"))
+    return table.read()
+
+
+def audience_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of each campaign's source audience across its exports."""
+    return exports.export_history(DataSet(spark, root).audience_export)
+
+
+def parity_key_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Row ids counted differently at the source and in the warehouse."""
+    ds = DataSet(spark, root)
+    return exports.parity_key_diff(ds.audience_export, ds.campaign_audience)
+
+
+def parity_value_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Column values that differ between the source snapshot and the warehouse."""
+    ds = DataSet(spark, root)
+    return exports.parity_value_diff(ds.audience_export, ds.campaign_audience)
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Drift report for the export batch against the audience schema (new columns
+    admitted, known types locked)."""
+    batch = data_lines(DataSet(spark, root).audience_export)
+    _, report = conform(batch, SCHEMAS["campaign_audience"], "ALLOW_COLUMNS", type_locked=True)
+    return report
+
+
+def write_audience_csv_chunks(spark: SparkSession, root: str, target: str | None = None,
+                              chunk_size: int = 100_000) -> DataFrame:
+    """Write the live audience as CSV parts with headers and report rows per part."""
+    target = target or run_dir(spark, "audience_csv")
+    live = live_rows(DataSet(spark, root).campaign_audience)
+    csv_parts.write_csv_chunks(live, target, chunk_size)
+    return csv_parts.part_report(spark, target, SCHEMAS["campaign_audience"])
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Tables of the data set with row counts and last modification times."""
+    return inventory.table_inventory(spark, root)
+
+
+#: The ad-hoc question run by the registered preview: live audience size and
+#: distinct members of each campaign next to its schedule.
+DEFAULT_PREVIEW_SQL = """
+SELECT c.campaign_id, c.scheduled_at, count(a.audience_row_id) AS live_rows,
+       count(DISTINCT a.subscriber_key) AS members, max(a.added_date) AS last_added
+FROM campaigns c LEFT JOIN campaign_audience a
+  ON a.campaign_id = c.campaign_id AND a._deleted = false
+GROUP BY c.campaign_id, c.scheduled_at
+"""
+
+
+def preview_sql(spark: SparkSession, root: str, sql: str = DEFAULT_PREVIEW_SQL,
+                max_rows: int = 200) -> DataFrame:
+    """Run ad-hoc SQL over the data set's tables (registered as views)."""
+    DataSet(spark, root).register_views()
+    return run_preview(spark, sql, max_rows)
