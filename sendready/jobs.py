@@ -13,12 +13,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sendready.functions import DEFAULT_AS_OF
 from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_freshness
 from sendready.operators.audience import live_rows
 from sendready.operators.schema import conform
-from sendready.plans import audience_checks, engagement, exports, repair, subscribers, validate
+from sendready.operators import gate, runs, sync_log
+from sendready.plans import (audience_checks, contracts, decisions, engagement, exports, manifest,
+                             preflight, publish, repair, subscribers, validate)
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
 from sendready.sources.exports import data_lines
@@ -336,3 +339,124 @@ def preview_sql(spark: SparkSession, root: str, sql: str = DEFAULT_PREVIEW_SQL,
     """Run ad-hoc SQL over the data set's tables (registered as views)."""
     DataSet(spark, root).register_views()
     return run_preview(spark, sql, max_rows)
+
+
+# Sync log, publish runs and the send gate -------------------------------------------------
+
+def stale_connection_intervals(spark: SparkSession, root: str,
+                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Periods when each connection's copy was older than the threshold."""
+    return sync_log.stale_intervals(DataSet(spark, root).sync_log, as_of)
+
+
+def sync_events_from_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sync successes and failures with when they were first seen."""
+    return sync_log.sync_events(DataSet(spark, root).sync_log)
+
+
+def publish_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How each campaign's publish runs ended."""
+    return runs.publish_outcome_summary(DataSet(spark, root).publish_runs)
+
+
+def publish_run_status(spark: SparkSession, root: str) -> DataFrame:
+    """Terminal status of every publish run within ten minutes, or a timeout (batch form)."""
+    return runs.run_outcomes(DataSet(spark, root).publish_runs)
+
+
+def current_send_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Current HOLD/RELEASE per campaign from the send-flag log."""
+    return gate.current_gate(DataSet(spark, root).send_flags)
+
+
+def release_without_approval(spark: SparkSession, root: str) -> DataFrame:
+    """RELEASE writes without a release approval in the preceding 24 hours."""
+    ds = DataSet(spark, root)
+    return gate.release_without_approval(ds.send_flags, ds.send_approvals)
+
+
+# Publish, verify and decide ---------------------------------------------------------------
+
+def publish_repaired_audience(spark: SparkSession, root: str, destination: str | None = None,
+                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Mirror each campaign's repaired audience into the destination; return run counters."""
+    ds = DataSet(spark, root)
+    dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
+    repaired = repair.repaired_audience(ds.campaign_audience, ds.subscribers, as_of)
+    return publish.publish_mirror(repaired, dest)
+
+
+def verify_landing(spark: SparkSession, root: str, destination: str | None = None,
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Compare the destination with the repaired audience, per campaign.
+
+    Without a ``destination`` the repaired audience is first published to a
+    fresh one, so the job checks a complete publish end to end.
+    """
+    ds = DataSet(spark, root)
+    repaired = repair.repaired_audience(ds.campaign_audience, ds.subscribers, as_of)
+    dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
+    if destination is None:
+        publish.publish_mirror(repaired, dest)
+    return publish.verify_landing(repaired, dest.read(publish.MIRROR_SCHEMA))
+
+
+def gate_decisions(spark: SparkSession, root: str, flag_log: str | None = None,
+                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """HOLD/RELEASE per campaign from verdict, verified landing and approvals; appended to the
+    send-flag log (``flag_log``, by default a fresh folder in the shared area)."""
+    ds = DataSet(spark, root)
+    verdicts = validate.validate_campaign_audiences(
+        ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of)
+    landings = verify_landing(spark, root, as_of=as_of)
+    rows = decisions.gate_decisions(verdicts, landings, ds.send_approvals, as_of)
+    decided = VersionedTable(spark, run_dir(spark, "gate_decisions"))
+    decided.write(rows)
+    # The send-flag log is append-only: each run adds its decisions as new files.
+    decided.read().write.mode("append").parquet(flag_log or run_dir(spark, "send_flags"))
+    return decided.read()
+
+
+def check_field_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the declared field rules per table and field."""
+    ds = DataSet(spark, root)
+    tables = {"subscribers": ds.subscribers, "campaign_audience": ds.campaign_audience,
+              "engagement_events": ds.engagement_events}
+    return contracts.check_field_contract(ds.field_contracts, tables)
+
+
+def defect_manifest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Measured ground truth of the data set, written as JSON."""
+    ds = DataSet(spark, root)
+    report = manifest.defect_manifest(ds.subscribers, ds.engagement_events, ds.campaign_audience)
+    path = target or run_dir(spark, "manifest")
+    report.coalesce(1).write.mode("errorifexists").json(path)
+    return spark.read.schema(report.schema).json(path).select(*manifest.MANIFEST_COLUMNS)
+
+
+def preflight_campaign_run(spark: SparkSession, root: str, work: str | None = None,
+                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate, resync, hold, repair, publish, verify and gate every campaign."""
+    ds = DataSet(spark, root)
+    work = work or run_dir(spark, "preflight")
+    result = preflight.preflight(ds.campaigns, ds.sync_log, ds.audience_export,
+                                 ds.campaign_audience, ds.subscribers, ds.send_approvals,
+                                 VersionedTable(spark, f"{work}/destination"), as_of)
+    table = VersionedTable(spark, f"{work}/report")
+    table.write(result)
+    flags = table.read()
+    holds = flags.where("held").select("campaign_id", F.lit("HOLD").alias("status"),
+                                       F.col("findings").alias("reason"), "updated_at")
+    final = flags.select("campaign_id", "status", "reason", "updated_at")
+    holds.unionByName(final).write.mode("append").parquet(f"{work}/send_flags")
+    return flags
+
+
+def campaign_readiness_board(spark: SparkSession, root: str,
+                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Campaigns scheduled in the next two weeks with verdict, gate, last publish and freshness."""
+    ds = DataSet(spark, root)
+    verdicts = validate.validate_campaign_audiences(
+        ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of)
+    return decisions.readiness_board(ds.campaigns, verdicts, gate.current_gate(ds.send_flags),
+                                     runs.run_outcomes(ds.publish_runs), as_of)
