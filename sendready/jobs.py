@@ -29,6 +29,9 @@ from sendready.sources.tables import SCHEMAS
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
+from sendready.streaming import exports as stream_exports
+from sendready.streaming import queries as streams
+from sendready.streaming.io import UpdateLog, run_to_log, stream_table
 
 
 # Repair and its evidence ------------------------------------------------------------------
@@ -460,3 +463,77 @@ def campaign_readiness_board(spark: SparkSession, root: str,
         ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of)
     return decisions.readiness_board(ds.campaigns, verdicts, gate.current_gate(ds.send_flags),
                                      runs.run_outcomes(ds.publish_runs), as_of)
+
+
+# Streams ----------------------------------------------------------------------------------
+# Each stream job processes what has arrived (availableNow) from its checkpoint in
+# ``work`` and returns the current result.  Running it again with the same ``work``
+# folder continues where it stopped.
+
+def _run_stream(spark: SparkSession, updates: DataFrame, work: str, after_batch=None) -> UpdateLog:
+    log = UpdateLog(spark, f"{work}/log")
+    run_to_log(updates, log, f"{work}/checkpoint", after_batch=after_batch).awaitTermination()
+    return log
+
+
+def send_gate_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Current send gate maintained from the flag log read as a stream."""
+    work = work or run_dir(spark, "send_gate_stream")
+    log = UpdateLog(spark, f"{work}/log")
+    current = VersionedTable(spark, f"{work}/current")
+
+    def refresh(_df: DataFrame, _batch_id: int) -> None:
+        current.write(streams.gate_result(log))
+
+    _run_stream(spark, streams.gate_updates(stream_table(spark, root, "send_flags")), work,
+                after_batch=refresh)
+    return streams.gate_result(log)
+
+
+def freshness_stream(spark: SparkSession, root: str, work: str | None = None,
+                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Last success, failure and staleness per connection from polls read as a stream."""
+    work = work or run_dir(spark, "freshness_stream")
+    log = _run_stream(spark, streams.freshness_updates(stream_table(spark, root, "sync_log"), as_of),
+                      work)
+    return streams.freshness_result(log, as_of)
+
+
+def engagement_events_stream_dedupe(spark: SparkSession, root: str,
+                                    work: str | None = None) -> DataFrame:
+    """One row per event id, earliest delivery, from events read as a stream."""
+    work = work or run_dir(spark, "events_stream_dedupe")
+    log = _run_stream(spark, streams.event_dedupe_updates(
+        stream_table(spark, root, "engagement_events")), work)
+    return streams.event_dedupe_result(log)
+
+
+def hourly_arrivals_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Hourly arrivals and distinct events per campaign from events read as a stream."""
+    work = work or run_dir(spark, "hourly_arrivals_stream")
+    log = _run_stream(spark, streams.arrival_updates(stream_table(spark, root, "engagement_events")),
+                      work)
+    return streams.arrival_result(log)
+
+
+def sync_outcomes_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """First new sync success or failure per connection after the baseline time."""
+    work = work or run_dir(spark, "sync_outcomes_stream")
+    log = _run_stream(spark, streams.outcome_updates(stream_table(spark, root, "sync_log")), work)
+    return streams.outcome_result(log)
+
+
+def publish_run_status_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Terminal status or timeout of every publish run from run records read as a stream."""
+    work = work or run_dir(spark, "publish_run_status_stream")
+    log = _run_stream(spark, streams.run_status_updates(stream_table(spark, root, "publish_runs")),
+                      work)
+    return streams.run_status_result(log)
+
+
+def stream_export_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Land the export files that arrived under ``folder`` (CSV parts in campaign folders)."""
+    work = work or run_dir(spark, "stream_export_ingest")
+    query, landed = stream_exports.start_export_ingest(spark, folder, work)
+    query.awaitTermination()
+    return stream_exports.landed_result(spark, landed)
