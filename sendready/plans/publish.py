@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sendready.plans.repair import REPAIRED_AUDIENCE_SQL
 from sendready.sources.versioned import VersionedTable
 
 MIRROR_COLUMNS = ["campaign_id", "subscriber_key", "email"]
@@ -75,3 +76,18 @@ def verify_landing(repaired: DataFrame, landed: DataFrame) -> DataFrame:
         "missing_rows", "extra_rows",
         ((F.col("landed_rows") == F.col("repaired_rows")) & (F.col("missing_rows") == 0)
          & (F.col("extra_rows") == 0)).alias("passed"))
+
+
+# Reference SQL (DuckDB) for a first publish into an empty destination and its check.
+
+FIRST_PUBLISH_SQL = f"""
+SELECT campaign_id, 'completed' AS status, count(*) AS source_record_count,
+       count(*) AS records_processed, count(*) AS records_updated, 0 AS records_failed
+FROM ({REPAIRED_AUDIENCE_SQL}) GROUP BY campaign_id
+"""
+
+LANDING_AFTER_PUBLISH_SQL = f"""
+SELECT campaign_id, count(*) AS repaired_rows, count(*) AS landed_rows, 0 AS difference,
+       0 AS missing_rows, 0 AS extra_rows, true AS passed
+FROM ({REPAIRED_AUDIENCE_SQL}) GROUP BY campaign_id
+"""

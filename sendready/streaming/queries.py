@@ -66,6 +66,15 @@ def freshness_result(log: UpdateLog, as_of: dt.datetime = DEFAULT_AS_OF,
     return cur.withColumn("stale", stale_expr(F.col("last_success_at"), as_of, threshold_minutes))
 
 
+FRESHNESS_STREAM_SQL = """
+SELECT connection_id, max(succeeded_at) AS last_success_at, max(failed_at) AS last_failure_at,
+       coalesce(max(succeeded_at) < TIMESTAMPTZ '2026-06-10 12:00:00+00' - INTERVAL 480 MINUTE,
+                true) AS stale
+FROM sync_log WHERE observed_at <= TIMESTAMPTZ '2026-06-10 12:00:00+00'
+GROUP BY connection_id
+"""
+
+
 # Event de-duplication --------------------------------------------------------------------
 
 EVENT_LOG = T.StructType([
@@ -108,6 +117,13 @@ def arrival_updates(events: DataFrame, width: str = "1 hour") -> DataFrame:
             .select("campaign_id", F.col("w.start").alias("window_start"), "event_id", "arrivals"))
 
 
+HOURLY_ARRIVALS_SQL = """
+SELECT campaign_id, time_bucket(INTERVAL 1 HOUR, _synced) AS window_start, count(*) AS arrivals,
+       count(DISTINCT event_id) AS distinct_events
+FROM engagement_events WHERE campaign_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def arrival_result(log: UpdateLog) -> DataFrame:
     cur = log.latest(ARRIVAL_LOG, ["campaign_id", "window_start", "event_id"])
     return cur.groupBy("campaign_id", "window_start").agg(
