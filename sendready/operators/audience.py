@@ -35,6 +35,13 @@ def consent_by_key(subscribers: DataFrame, live_only: bool = True) -> DataFrame:
     )
 
 
+def _group_aggs():
+    has_email = ~is_missing("email")
+    return [F.count(F.lit(1)).alias("rows"),
+            F.count_if(~has_email).alias("missing_email_rows"),
+            F.min(F.when(has_email, F.struct("audience_row_id", "email"))).alias("first_with_email")]
+
+
 def audience_key_groups(audience: DataFrame, live_only: bool = True) -> DataFrame:
     """Per ``(campaign_id, subscriber_key)``: row count, rows missing an email and
     the first row with an email (smallest ``audience_row_id``, then email).
@@ -42,20 +49,27 @@ def audience_key_groups(audience: DataFrame, live_only: bool = True) -> DataFram
     The NULL key forms its own group per campaign.
     """
     aud = live_rows(audience) if live_only else audience
-    has_email = ~is_missing("email")
-    return aud.groupBy("campaign_id", "subscriber_key").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~has_email).alias("missing_email_rows"),
-        F.min(F.when(has_email, F.struct("audience_row_id", "email"))).alias("first_with_email"),
-    )
+    return aud.groupBy("campaign_id", "subscriber_key").agg(*_group_aggs())
 
 
 def key_facts(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """``audience_key_groups`` joined to ``consent_by_key`` (left), with the
+    """Key groups of the live audience joined to ``consent_by_key``, with the
     ``repairable`` flag: a non-NULL, known, consenting key with a status and an
-    emailed row."""
-    groups = audience_key_groups(audience)
-    facts = groups.join(consent_by_key(subscribers), "subscriber_key", "left")
+    emailed row, and ``violates_consent`` for unsubscribed members.
+
+    Keyed rows are hash-partitioned once by ``subscriber_key``: that one
+    shuffle serves both the grouping by (campaign, key) and the join with the
+    consent facts, which are aggregated to the same partitioning.  Rows with a
+    NULL key never meet the consent table; they are counted per campaign on
+    their own, so they cannot pile up in one partition.
+    """
+    aud = live_rows(audience)
+    keyed = (aud.where(F.col("subscriber_key").isNotNull()).repartition("subscriber_key")
+             .groupBy("campaign_id", "subscriber_key").agg(*_group_aggs()))
+    unkeyed = (aud.where(F.col("subscriber_key").isNull()).groupBy("campaign_id")
+               .agg(*_group_aggs()).withColumn("subscriber_key", F.lit(None).cast("string")))
+    facts = (keyed.join(consent_by_key(subscribers), "subscriber_key", "left")
+             .unionByName(unkeyed, allowMissingColumns=True))
     repairable = (F.col("subscriber_key").isNotNull()
                   & F.col("first_with_email").isNotNull()
                   & F.coalesce(F.col("known"), F.lit(False))

@@ -42,14 +42,24 @@ def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
               audience: DataFrame, subscribers: DataFrame, approvals: DataFrame,
               destination: VersionedTable, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per campaign describing every step and the final gate status."""
-    first = validate.validate_campaign_audiences(campaigns, sync_log, raw_export, audience,
-                                                 subscribers, as_of)
+    work = destination.root.rsplit("/", 1)[0]
+
+    def materialise(name: str, df: DataFrame) -> DataFrame:
+        # Each step is written once to the shared folder: later steps read it
+        # instead of recomputing its lineage, and a lost executor costs one step.
+        table = VersionedTable(destination.spark, f"{work}/{name}")
+        table.write(df)
+        return table.read()
+
+    first = materialise("validation_before", validate.validate_campaign_audiences(
+        campaigns, sync_log, raw_export, audience, subscribers, as_of))
     to_sync = (first.where(~F.col("fresh") | ~F.col("parity")).select("campaign_id")
                .join(campaigns.select("campaign_id", "connection_id"), "campaign_id"))
     healed, log = heal(to_sync, raw_export, audience, sync_log, as_of)
-    second = validate.validate_campaign_audiences(campaigns, log, raw_export, healed, subscribers,
-                                                  as_of)
-    repaired = repair.repaired_audience(healed, subscribers, as_of)
+    healed = materialise("healed_audience", healed)
+    second = materialise("validation_after", validate.validate_campaign_audiences(
+        campaigns, log, raw_export, healed, subscribers, as_of))
+    repaired = materialise("repaired_audience", repair.repaired_audience(healed, subscribers, as_of))
     counters = publish.publish_mirror(repaired, destination)
     landing = publish.verify_landing(repaired, destination.read(publish.MIRROR_SCHEMA))
     gate = decisions.gate_decisions(second, landing, approvals, as_of)

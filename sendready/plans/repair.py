@@ -80,8 +80,10 @@ def classified_rows(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
                                          F.lit("missing_email").alias("class"))
     null_key = aud.where(~no_email & F.col("subscriber_key").isNull()).select(
         "campaign_id", "audience_row_id", F.lit("null_key").alias("class"))
+    # One hash partitioning by key serves both the ranking window and the consent join.
     w = Window.partitionBy("campaign_id", "subscriber_key").orderBy("audience_row_id", "email")
     ranked = (aud.where(~no_email & F.col("subscriber_key").isNotNull())
+              .repartition("subscriber_key")
               .withColumn("rn", F.row_number().over(w))
               .join(consent_by_key(subscribers), "subscriber_key", "left"))
     cls = (F.when(F.col("rn") > 1, "duplicate")

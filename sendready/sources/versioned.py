@@ -47,6 +47,11 @@ class VersionedTable:
             df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         seq = len(self._commits()) + 1
         version = f"v{seq:08d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            # Rebalance by the folder columns: each task writes few folders, and
+            # adaptive execution splits a folder that holds a large share of rows
+            # over several tasks and merges small ones.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
