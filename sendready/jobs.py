@@ -537,3 +537,29 @@ def stream_export_ingest(spark: SparkSession, folder: str, work: str | None = No
     query, landed = stream_exports.start_export_ingest(spark, folder, work)
     query.awaitTermination()
     return stream_exports.landed_result(spark, landed)
+
+
+# Synthetic data ---------------------------------------------------------------------------
+
+def generate_dataset(spark: SparkSession, out: str, n_subscribers: int = 1_000_000,
+                     n_events: int = 1_500_000, audience_rows: int = 200_000,
+                     duplicates: int = 8_000, unsubscribed: int = 5_000, seed: int = 42,
+                     chunk_size: int = 100_000) -> DataFrame:
+    """Generate subscribers, events and an audience with planted defects, write each as
+    CSV parts of at most ``chunk_size`` rows under ``out`` and a measured manifest as
+    JSON; return the manifest."""
+    from sendready.sources import generate
+    subs_path, audience_path = f"{out}/subscribers", f"{out}/campaign_audience"
+    csv_parts.write_csv_chunks(generate.gen_subscribers(spark, n_subscribers, seed=seed),
+                               subs_path, chunk_size)
+    subs = csv_parts.read_csv_parts(spark, subs_path, generate.SUBSCRIBER_SCHEMA)
+    csv_parts.write_csv_chunks(generate.gen_events(spark, n_events, n_subscribers, seed=seed),
+                               f"{out}/engagement_events", chunk_size)
+    audience = generate.gen_audience(subs, audience_rows, duplicates, unsubscribed, seed=seed)
+    csv_parts.write_csv_chunks(audience, audience_path, chunk_size)
+    events = csv_parts.read_csv_parts(spark, f"{out}/engagement_events", generate.EVENT_SCHEMA)
+    landed = csv_parts.read_csv_parts(spark, audience_path, generate.AUDIENCE_SCHEMA)
+    report = manifest.defect_manifest(generate.as_replicated(subs), events,
+                                      generate.as_replicated(landed))
+    report.coalesce(1).write.mode("errorifexists").json(f"{out}/manifest")
+    return spark.read.schema(report.schema).json(f"{out}/manifest")
