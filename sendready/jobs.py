@@ -24,7 +24,7 @@ from sendready.plans import (audience_checks, contracts, decisions, engagement,
                              preflight, publish, repair, subscribers, validate)
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
-from sendready.sources.exports import data_lines
+from sendready.sources.exports import data_lines, latest_exports
 from sendready.sources.tables import SCHEMAS
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
@@ -216,6 +216,12 @@ def campaign_email_collisions(spark: SparkSession, root: str) -> DataFrame:
     return audience_checks.campaign_email_collisions(DataSet(spark, root).campaign_audience)
 
 
+def audience_email_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose audience address differs from their subscriber's current address."""
+    ds = DataSet(spark, root)
+    return audience_checks.audience_email_drift(ds.campaign_audience, ds.subscribers)
+
+
 def audience_repeat_loads(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded twice and row ids with conflicting contents."""
     return audience_checks.audience_repeat_loads(DataSet(spark, root).campaign_audience)
@@ -252,7 +258,8 @@ def load_audience_snapshot(spark: SparkSession, root: str, target: str | None =
     """
     target = target or run_dir(spark, "replicated_audience")
     raw = DataSet(spark, root).audience_export
-    VersionedTable(spark, f"{target}/quarantine").write(exports.quarantined_lines(raw))
+    latest = raw.join(latest_exports(raw), ["campaign_id", "exported_at"], "left_semi")
+    VersionedTable(spark, f"{target}/quarantine").write(exports.quarantined_lines(latest))
     table = VersionedTable(spark, f"{target}/table")
     table.write(exports.snapshot_load(raw, as_of), schema=SCHEMAS["campaign_audience"])
     loaded = table.read()

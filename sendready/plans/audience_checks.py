@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sendready.functions import is_missing, norm_email
 from sendready.operators.audience import live_rows
+from sendready.operators.dedupe import first_by
 
 AUDIENCE_COLUMNS = ["audience_row_id", "campaign_id", "subscriber_key", "email", "country",
                     "added_date", "_deleted", "_synced"]
@@ -34,6 +35,28 @@ def campaign_email_collisions(audience: DataFrame) -> DataFrame:
     return per_email.where(F.col("n_keys") >= 2)
 
 
+def audience_email_drift(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per campaign, members whose audience email is not their subscriber's current email.
+
+    The current email is that of the subscriber's most recently synced live
+    row; both sides are compared after trimming and lower-casing, so only a
+    different address counts, not its spelling.  Members without a live
+    subscriber row, or without an email on either side, are left to the other
+    checks.  The subscriber side is reduced to one row per key before the join.
+    """
+    current = (first_by(live_rows(subscribers).select("subscriber_key", "_synced", "email"),
+                        ["subscriber_key"], ["_synced"], last=True)
+               .where(~is_missing("email"))
+               .select("subscriber_key", F.col("email").alias("subscriber_email")))
+    members = (live_rows(audience)
+               .where(F.col("subscriber_key").isNotNull() & ~is_missing("email"))
+               .select("campaign_id", "subscriber_key", F.col("email").alias("audience_email"))
+               .distinct())
+    return (members.join(current, "subscriber_key")
+            .where(norm_email("audience_email") != norm_email("subscriber_email"))
+            .select("campaign_id", "subscriber_key", "audience_email", "subscriber_email"))
+
+
 def audience_repeat_loads(audience: DataFrame) -> DataFrame:
     """Per campaign: contents loaded more than once and row ids carried by conflicting contents."""
     contents = audience.groupBy(*AUDIENCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
@@ -83,3 +106,18 @@ SELECT r.campaign_id, r.repeated_groups, CAST(r.surplus_rows AS BIGINT) AS surpl
 FROM rep r LEFT JOIN conf c ON c.campaign_id = r.campaign_id
 WHERE r.surplus_rows > 0 OR coalesce(c.conflicting_ids, 0) > 0
 """
+
+EMAIL_DRIFT_SQL = """
+WITH cur AS (
+  SELECT subscriber_key, email AS subscriber_email FROM (
+    SELECT *, row_number() OVER (PARTITION BY subscriber_key ORDER BY _synced DESC,
+                                 email DESC NULLS LAST) AS rn
+    FROM subscribers WHERE _deleted = false) WHERE rn = 1 AND email IS NOT NULL AND email <> ''),
+mem AS (SELECT DISTINCT campaign_id, subscriber_key, email AS audience_email
+        FROM campaign_audience
+        WHERE _deleted = false AND subscriber_key IS NOT NULL AND email IS NOT NULL AND email <> '')
+SELECT m.campaign_id, m.subscriber_key, m.audience_email, c.subscriber_email
+FROM mem m JOIN cur c ON c.subscriber_key = m.subscriber_key
+WHERE lower(regexp_replace(m.audience_email, '^\\s+|\\s+$', '', 'g'))
+   <> lower(regexp_replace(c.subscriber_email, '^\\s+|\\s+$', '', 'g'))
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sendready.functions import DEFAULT_AS_OF, REPAIR_REASON, is_missing, ts_lit
 from sendready.operators.audience import (audience_key_groups, consent_by_key, key_facts,
                                           live_rows)
+from sendready.session import materialise
 
 REPAIRED_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.StringType()),
@@ -118,7 +119,9 @@ def defect_samples(audience: DataFrame, subscribers: DataFrame, k: int = 5) -> D
         F.when(F.col("rows") >= 2, F.lit("duplicate")),
         F.when(F.col("missing_email_rows") > 0, F.lit("missing_email")),
         F.when(F.col("violates_consent"), F.lit("unsubscribed"))), lambda d: d.isNotNull())
-    keyed = facts.select("campaign_id", "subscriber_key", F.explode(defects).alias("defect"))
+    # Both the totals and the top-k read these rows; compute them once.
+    keyed = materialise(facts.select("campaign_id", "subscriber_key",
+                                     F.explode(defects).alias("defect")))
     totals = keyed.groupBy("campaign_id", "defect").agg(F.count(F.lit(1)).alias("keys_with_defect"))
     w = Window.partitionBy("campaign_id", "defect").orderBy("subscriber_key")
     # rank <= k lets Spark keep only k rows per group on the map side.

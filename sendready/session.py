@@ -63,3 +63,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared area for one run of ``job``."""
     return f"{shared_dir(spark)}/sendready/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so it
+    is computed once and a lost executor re-reads it instead of recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
