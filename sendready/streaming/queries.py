@@ -231,7 +231,7 @@ def _micros(ts) -> int | None:
     return int(pd.Timestamp(ts).value // 1000)
 
 
-def run_status_state_fn(timeout_minutes: int = 10):
+def run_status_state_fn(timeout_minutes: int = 10, timeout_conf: str = GroupStateTimeout.NoTimeout):
     """State per run: its start and campaign, its earliest terminal record, and the
     (time, status) observations inside the current ten-minute window.
 
@@ -243,6 +243,11 @@ def run_status_state_fn(timeout_minutes: int = 10):
 
     def fn(key, batches, state: GroupState):
         (run_id,) = key
+        if state.hasTimedOut:
+            # The watermark passed the deadline: the state row already holds the
+            # final answer, which was emitted when it last changed.
+            state.remove()
+            return
         if state.exists:
             start, campaign, terminal_js, window_js = state.get
             terminal = json.loads(terminal_js) if terminal_js else None
@@ -270,6 +275,8 @@ def run_status_state_fn(timeout_minutes: int = 10):
         window = sorted({w for w in window if w[0] <= deadline})
         state.update((start, campaign, json.dumps(terminal) if terminal else None,
                       json.dumps(window)))
+        if timeout_conf == GroupStateTimeout.EventTimeTimeout:
+            state.setTimeoutTimestamp(deadline // 1000 + 1)
         if terminal is not None and terminal[0] <= deadline:
             row = dict(sync_run_id=run_id, campaign_id=campaign, outcome=terminal[1],
                        decided_at=pd.Timestamp(terminal[0], unit="us", tz="UTC"),
@@ -295,10 +302,22 @@ def _order(cand):
                  for i, v in enumerate(cand))
 
 
-def run_status_updates(runs: DataFrame, timeout_minutes: int = 10) -> DataFrame:
+def run_status_updates(runs: DataFrame, timeout_minutes: int = 10,
+                       allowed_lateness: str | None = None) -> DataFrame:
+    """Running status per publish run.
+
+    Without ``allowed_lateness`` every row counts however late it arrives, and
+    each run keeps one small state row.  With it (for example ``"1 hour"``), a
+    watermark on ``observed_at`` lets a run's state expire once the watermark
+    passes its deadline; rows later than the allowed lateness are then ignored.
+    """
+    conf = GroupStateTimeout.NoTimeout
+    if allowed_lateness:
+        runs = runs.withWatermark("observed_at", allowed_lateness)
+        conf = GroupStateTimeout.EventTimeTimeout
     return (runs.groupBy("sync_run_id")
-            .applyInPandasWithState(run_status_state_fn(timeout_minutes), RUN_OUTPUT, RUN_STATE,
-                                    "update", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(run_status_state_fn(timeout_minutes, conf), RUN_OUTPUT,
+                                    RUN_STATE, "update", conf))
 
 
 def run_status_result(log: UpdateLog) -> DataFrame:

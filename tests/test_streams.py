@@ -90,3 +90,12 @@ def test_replayed_batch_is_not_duplicated(spark, root, tmp_path):
     log.write_batch(rows, 0)
     log.write_batch(rows, 0)
     assert log.read(streams.GATE_LOG).count() == rows.count()
+
+
+def test_run_status_stream_with_expiring_state(spark, root, tmp_path):
+    """With a generous allowed lateness the expiring form gives the same result."""
+    runs_df = read_table(spark, root, "publish_runs")
+    log = run_waves(spark, "publish_runs",
+                    lambda src: streams.run_status_updates(src, allowed_lateness="3650 days"),
+                    tmp_path, runs_df)
+    assert_same(streams.run_status_result(log), runs.run_outcomes(runs_df).toPandas())
