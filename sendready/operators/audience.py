@@ -57,19 +57,12 @@ def key_facts(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
     ``repairable`` flag: a non-NULL, known, consenting key with a status and an
     emailed row, and ``violates_consent`` for unsubscribed members.
 
-    Keyed rows are hash-partitioned once by ``subscriber_key``: that one
-    shuffle serves both the grouping by (campaign, key) and the join with the
-    consent facts, which are aggregated to the same partitioning.  Rows with a
-    NULL key never meet the consent table; they are counted per campaign on
-    their own, so they cannot pile up in one partition.
+    The audience is aggregated to (campaign, key) groups before anything is
+    shuffled by key, so a key holding a large share of the rows arrives at the
+    join as at most one row per campaign; NULL keys collapse the same way.
     """
-    aud = live_rows(audience)
-    keyed = (aud.where(F.col("subscriber_key").isNotNull()).repartition("subscriber_key")
-             .groupBy("campaign_id", "subscriber_key").agg(*_group_aggs()))
-    unkeyed = (aud.where(F.col("subscriber_key").isNull()).groupBy("campaign_id")
-               .agg(*_group_aggs()).withColumn("subscriber_key", F.lit(None).cast("string")))
-    facts = (keyed.join(consent_by_key(subscribers), "subscriber_key", "left")
-             .unionByName(unkeyed, allowMissingColumns=True))
+    groups = audience_key_groups(audience)
+    facts = groups.join(consent_by_key(subscribers), "subscriber_key", "left")
     repairable = (F.col("subscriber_key").isNotNull()
                   & F.col("first_with_email").isNotNull()
                   & F.coalesce(F.col("known"), F.lit(False))

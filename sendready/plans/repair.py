@@ -69,44 +69,57 @@ def consent_violations(audience: DataFrame, subscribers: DataFrame) -> DataFrame
 
 
 def classified_rows(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Every live audience row with its repair ``class``.
-
-    Rows without an email or key are classed without ranking, so NULL keys
-    never gather in one partition.  The rest are ranked within their campaign
-    and key, then joined once to the per-key consent facts.
+    """Live audience rows classed by the repair: (campaign_id, audience_row_id, class, rows).
+
+    Rows without an email or key are classed directly.  For the rest, the first
+    row of each (campaign, key) is found by aggregation (map-side combined),
+    the consent facts are attached to that one row per group, and the rows are
+    joined back on (campaign, key): a join that adaptive execution can split
+    when one key holds many rows.  No window sorts a key's rows in one task.
+    Of rows identical to the first, exactly one takes the first row's class.
     """
     aud = live_rows(audience).select("campaign_id", "audience_row_id", "subscriber_key", "email")
     no_email = is_missing("email")
+    one = F.lit(1).cast("long")
     missing = aud.where(no_email).select("campaign_id", "audience_row_id",
-                                         F.lit("missing_email").alias("class"))
+                                         F.lit("missing_email").alias("class"), one.alias("rows"))
     null_key = aud.where(~no_email & F.col("subscriber_key").isNull()).select(
-        "campaign_id", "audience_row_id", F.lit("null_key").alias("class"))
-    # One hash partitioning by key serves both the ranking window and the consent join.
-    w = Window.partitionBy("campaign_id", "subscriber_key").orderBy("audience_row_id", "email")
-    ranked = (aud.where(~no_email & F.col("subscriber_key").isNotNull())
-              .repartition("subscriber_key")
-              .withColumn("rn", F.row_number().over(w))
-              .join(consent_by_key(subscribers), "subscriber_key", "left"))
-    cls = (F.when(F.col("rn") > 1, "duplicate")
-           .when(F.col("known").isNull(), "unknown_subscriber")
-           .when(F.col("unsubscribed"), "unsubscribed")
-           .when(~F.col("has_status"), "unknown_status")
-           .otherwise("kept"))
-    keyed = ranked.select("campaign_id", "audience_row_id", cls.alias("class"))
-    return missing.unionByName(null_key).unionByName(keyed)
+        "campaign_id", "audience_row_id", F.lit("null_key").alias("class"), one.alias("rows"))
+    keyed = aud.where(~no_email & F.col("subscriber_key").isNotNull())
+    group = ["campaign_id", "subscriber_key"]
+    first = (keyed.groupBy(*group).agg(F.min(F.struct("audience_row_id", "email")).alias("f"))
+             .join(consent_by_key(subscribers), "subscriber_key", "left"))
+    first_class = (F.when(F.col("known").isNull(), "unknown_subscriber")
+                   .when(F.col("unsubscribed"), "unsubscribed")
+                   .when(~F.col("has_status"), "unknown_status")
+                   .otherwise("kept"))
+    marked = keyed.join(first.select(*group, "f", first_class.alias("first_class")), group)
+    is_first = ((F.col("audience_row_id") == F.col("f.audience_row_id"))
+                & (F.col("email") == F.col("f.email")))
+    # Grouped on (campaign, key, ...), which the join's partitioning already provides.
+    counted = marked.groupBy("campaign_id", "subscriber_key", "audience_row_id", "first_class",
+                             is_first.alias("is_first")).agg(F.count(F.lit(1)).alias("n"))
+    parts = F.array(
+        F.struct(F.when(F.col("is_first"), F.col("first_class")).alias("class"),
+                 F.when(F.col("is_first"), one).alias("rows")),
+        F.struct(F.lit("duplicate").alias("class"),
+                 (F.col("n") - F.when(F.col("is_first"), one).otherwise(0)).alias("rows")))
+    ranked = (counted.select("campaign_id", "audience_row_id", F.inline(parts))
+              .where(F.col("rows") > 0))
+    return missing.unionByName(null_key).unionByName(ranked)
 
 
 def repair_audit(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One row per (campaign_id, audience_row_id, class) with the number of rows so classed."""
     return (classified_rows(audience, subscribers)
             .groupBy("campaign_id", "audience_row_id", "class")
-            .agg(F.count(F.lit(1)).alias("rows")))
+            .agg(F.sum("rows").alias("rows")))
 
 
 def repair_audit_summary(audience: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per (campaign_id, class): rows and their share of the campaign's live rows."""
     counts = (classified_rows(audience, subscribers)
-              .groupBy("campaign_id", "class").agg(F.count(F.lit(1)).alias("rows")))
+              .groupBy("campaign_id", "class").agg(F.sum("rows").alias("rows")))
     # One row per (campaign, class): at most seven rows per campaign to window over.
     total = F.sum("rows").over(Window.partitionBy("campaign_id"))
     return counts.withColumn("share", F.col("rows") / total)
