@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sendready.functions import is_missing, is_unsubscribed, norm_email
 from sendready.operators.audience import live_rows
 from sendready.operators.dedupe import first_by
+from sendready.operators.versions import version_intervals
 
 VERSION_COLUMNS = ["email", "signup_date", "country", "status", "_deleted"]
 
@@ -64,15 +65,10 @@ def subscriber_history_scd2(subscribers: DataFrame) -> DataFrame:
     Rows are ordered per key by ``_synced`` (ties by the version values, which
     also places identical repeats side by side).  A row opens a version when
     its values differ from the previous row's; the next opening closes it.
-    Both window passes share one shuffle and sort.
+    The ordering is done per (key, day), so a key with very many rows is
+    spread over many tasks.
     """
-    w = Window.partitionBy("subscriber_key").orderBy("_synced", *VERSION_COLUMNS)
-    version = F.struct(*VERSION_COLUMNS)
-    opened = (subscribers.withColumn("_prev", F.lag(version).over(w))
-              .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(version)))
-    return (opened.withColumn("valid_to", F.lead("_synced").over(w))
-            .select("subscriber_key", *VERSION_COLUMNS, F.col("_synced").alias("valid_from"),
-                    "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    return version_intervals(subscribers, ["subscriber_key"], "_synced", VERSION_COLUMNS)
 
 
 def apply_column_policy(df: DataFrame, policy: dict[str, str], salt: str,
