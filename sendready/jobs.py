@@ -451,7 +451,8 @@ def preflight_campaign_run(spark: SparkSession, root: str, work: str | None = No
     work = work or run_dir(spark, "preflight")
     result = preflight.preflight(ds.campaigns, ds.sync_log, ds.audience_export,
                                  ds.campaign_audience, ds.subscribers, ds.send_approvals,
-                                 VersionedTable(spark, f"{work}/destination"), as_of)
+                                 VersionedTable(spark, f"{work}/destination"), as_of,
+                                 flags=ds.send_flags, runs=ds.publish_runs)
     table = VersionedTable(spark, f"{work}/report")
     table.write(result)
     flags = table.read()

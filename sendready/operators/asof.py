@@ -16,18 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendready.functions import utc_date
 
 
 def latest_at_or_before(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
-                        right_time: str, out: str = "asof_time") -> DataFrame:
-    """``left`` with column ``out``: the greatest ``right_time`` <= ``left_time`` for the same ``by``."""
+                        right_time: str, out: str = "asof_time",
+                        bucket_seconds: int = 86_400) -> DataFrame:
+    """``left`` with column ``out``: the greatest ``right_time`` <= ``left_time`` for the same ``by``.
+
+    ``bucket_seconds`` sets the bucket width (a day by default); narrower
+    buckets spread a busy key over more tasks.
+    """
     bucket = "_asof_bucket"
     lcols = left.columns
+
+    def cut(c: str):
+        return F.floor(F.unix_micros(F.col(c)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
     l = (left.withColumn("_t", F.col(left_time)).withColumn("_side", F.lit(1))
-         .withColumn(bucket, F.unix_date(utc_date("_t"))))
+         .withColumn(bucket, cut("_t")))
     r = (right.select(*by, F.col(right_time).alias("_t")).where(F.col("_t").isNotNull())
-         .withColumn("_side", F.lit(0)).withColumn(bucket, F.unix_date(utc_date("_t"))))
+         .withColumn("_side", F.lit(0)).withColumn(bucket, cut("_t")))
     # Step 2: latest right time of all strictly earlier buckets, per (key, bucket).
     buckets = (r.groupBy(*by, bucket).agg(F.max("_t").alias("_bmax"))
                .unionByName(l.select(*by, bucket).distinct().withColumn("_bmax", F.lit(None)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendready.functions import DEFAULT_AS_OF, ts_lit
+from sendready.operators.gate import current_gate
+from sendready.operators.runs import run_outcomes
 from sendready.plans import decisions, exports, publish, repair, validate
 from sendready.sources.versioned import VersionedTable
 
@@ -40,8 +42,13 @@ def heal(campaigns_to_sync: DataFrame, raw_export: DataFrame, audience: DataFram
 
 def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
               audience: DataFrame, subscribers: DataFrame, approvals: DataFrame,
-              destination: VersionedTable, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One row per campaign describing every step and the final gate status."""
+              destination: VersionedTable, as_of: dt.datetime = DEFAULT_AS_OF,
+              flags: DataFrame | None = None, runs: DataFrame | None = None) -> DataFrame:
+    """One row per campaign describing every step and the final gate status.
+
+    With the send-flag log and the publish-run records, each row also shows
+    the gate before this run and how the campaign's last publish ended.
+    """
     work = destination.root.rsplit("/", 1)[0]
 
     def materialise(name: str, df: DataFrame) -> DataFrame:
@@ -64,7 +71,17 @@ def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
     landing = publish.verify_landing(repaired, destination.read(publish.MIRROR_SCHEMA))
     gate = decisions.gate_decisions(second, landing, approvals, as_of)
     resynced = to_sync.select("campaign_id", F.lit(True).alias("resynced"))
-    return (first.select("campaign_id", F.col("verdict").alias("initial_verdict"),
+    context = campaigns.select("campaign_id")
+    if flags is not None:
+        context = context.join(current_gate(flags).select(
+            "campaign_id", F.col("status").alias("gate_before")), "campaign_id", "left")
+    if runs is not None:
+        last = run_outcomes(runs).groupBy("campaign_id").agg(
+            F.max(F.struct("decided_at", "sync_run_id", "outcome")).alias("lr"))
+        context = context.join(last.select("campaign_id", F.col("lr.outcome")
+                                           .alias("last_publish_outcome")), "campaign_id", "left")
+    return (first.join(context, "campaign_id", "left").select(
+        "campaign_id", *context.columns[1:], F.col("verdict").alias("initial_verdict"),
                          F.col("fresh").alias("initially_fresh"),
                          F.col("parity").alias("initially_at_parity"))
             .join(resynced, "campaign_id", "left")
