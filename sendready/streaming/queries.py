@@ -103,13 +103,19 @@ ARRIVAL_LOG = T.StructType([
     T.StructField("event_id", T.StringType()), T.StructField("arrivals", T.LongType())])
 
 
-def arrival_updates(events: DataFrame, width: str = "1 hour") -> DataFrame:
+def arrival_updates(events: DataFrame, width: str = "1 hour",
+                    allowed_lateness: str | None = None) -> DataFrame:
     """Arrivals per (campaign, hour of ``_synced``, event id).
 
-    No watermark: a late row still lands in its hour.  Keeping the event id in
+    By default there is no watermark: a late row still lands in its hour, and
+    state is kept for every hour.  With ``allowed_lateness`` a watermark on
+    ``_synced`` lets Spark drop the state of hours that the watermark has
+    passed (rows later than that are then ignored).  Keeping the event id in
     the key lets the distinct count be exact without a distinct aggregate in
     the stream.
     """
+    if allowed_lateness:
+        events = events.withWatermark("_synced", allowed_lateness)
     w = F.window("_synced", width)
     return (events.where(F.col("campaign_id").isNotNull())
             .groupBy("campaign_id", w.alias("w"), "event_id")
