@@ -72,7 +72,7 @@ def audience_repeat_loads(audience: DataFrame) -> DataFrame:
             .where((F.col("surplus_rows") > 0) | (F.col("conflicting_ids") > 0)))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB), used by the tests.
 
 MANY_CAMPAIGNS_SQL = """
 SELECT subscriber_key, count(DISTINCT campaign_id) AS campaigns, count(*) AS audience_rows

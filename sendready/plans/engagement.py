@@ -162,7 +162,7 @@ def landed_events(accepted: DataFrame, existing: DataFrame | None = None) -> Dat
     return dedupe_events(rows)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB), used by the tests.
 
 _DEDUPED_CTE = """
 dedup AS (

@@ -78,7 +78,7 @@ def verify_landing(repaired: DataFrame, landed: DataFrame) -> DataFrame:
          & (F.col("extra_rows") == 0)).alias("passed"))
 
 
-# Reference SQL (DuckDB) for a first publish into an empty destination and its check.
+# Expected-result SQL (DuckDB) for a first publish into an empty destination and its check.
 
 FIRST_PUBLISH_SQL = f"""
 SELECT campaign_id, 'completed' AS status, count(*) AS source_record_count,

@@ -143,7 +143,7 @@ def defect_samples(audience: DataFrame, subscribers: DataFrame, k: int = 5) -> D
         "campaign_id", "defect", "rank", "subscriber_key", "keys_with_defect")
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what each
+# Expected-result SQL (DuckDB, tables as views under their own names) stating what each
 # report returns; the tests compare the Spark jobs with it.
 
 _LIVE_CTES = """

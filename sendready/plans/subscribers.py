@@ -96,7 +96,7 @@ def apply_column_policy(df: DataFrame, policy: dict[str, str], salt: str,
     return df.select(*out)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB), used by the tests.
 
 LATEST_SUBSCRIBER_SQL = """
 SELECT subscriber_key, email, signup_date, country, status, _synced FROM (

@@ -92,7 +92,7 @@ def validate_campaign_audiences(campaigns: DataFrame, sync_log: DataFrame, raw_e
         .alias("reason"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB), used by the tests.
 
 FRESHNESS_SQL = """
 SELECT connection_id, max(succeeded_at) AS last_success_at, max(failed_at) AS last_failure_at,

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the result of reference SQL run in DuckDB."""
+"""Compare a Spark DataFrame with the result of expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oracle import assert_same
+from sql_expect import assert_same
 from sendready import jobs
 from sendready.operators.schema import conform
 from sendready.plans.preview import preview_sql

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sql_expect import assert_same
 from sendready import jobs
 from sendready.functions import DEFAULT_AS_OF
 from sendready.operators.audience import live_rows

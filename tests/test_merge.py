@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sql_expect import assert_same
 from sendready.operators.merge import apply_snapshot_to_history, upsert
 from sendready.plans import exports
 from sendready.sources.exports import data_lines, typed_lines

@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_same
+from sql_expect import assert_same
 from sendready.plans import engagement, repair, validate
 from sendready.sources.tables import DataSet
 

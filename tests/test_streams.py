@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sql_expect import assert_same
 from sendready import jobs
 from sendready.operators import gate, runs
 from sendready.plans import engagement
