@@ -387,24 +387,30 @@ def release_without_approval(spark: SparkSession, root: str) -> DataFrame:
 
 # Publish, verify and decide ---------------------------------------------------------------
 
+def _repaired_table(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """The repaired audience written once to the shared folder and read back."""
+    ds = DataSet(spark, root)
+    table = VersionedTable(spark, run_dir(spark, "repaired_audience"))
+    table.write(repair.repaired_audience(ds.campaign_audience, ds.subscribers, as_of),
+                schema=repair.REPAIRED_SCHEMA)
+    return table.read()
+
+
 def publish_repaired_audience(spark: SparkSession, root: str, destination: str | None = None,
                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Mirror each campaign's repaired audience into the destination; return run counters."""
-    ds = DataSet(spark, root)
     dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
-    repaired = repair.repaired_audience(ds.campaign_audience, ds.subscribers, as_of)
-    return publish.publish_mirror(repaired, dest)
+    return publish.publish_mirror(_repaired_table(spark, root, as_of), dest)
 
 
 def verify_landing(spark: SparkSession, root: str, destination: str | None = None,
                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Compare the destination with the repaired audience, per campaign.
+    """Compare the destination with the repaired table, per campaign.
 
-    Without a ``destination`` the repaired audience is first published to a
+    Without a ``destination`` the repaired table is first published to a
     fresh one, so the job checks a complete publish end to end.
     """
-    ds = DataSet(spark, root)
-    repaired = repair.repaired_audience(ds.campaign_audience, ds.subscribers, as_of)
+    repaired = _repaired_table(spark, root, as_of)
     dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
     if destination is None:
         publish.publish_mirror(repaired, dest)
