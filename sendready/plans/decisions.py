@@ -68,3 +68,37 @@ def readiness_board(campaigns: DataFrame, verdicts: DataFrame, gate: DataFrame,
                     "gate_status", "gate_updated_at",
                     F.col("lr.outcome").alias("last_publish_outcome"),
                     F.col("lr.decided_at").alias("last_publish_at"), "fresh", "last_success_at"))
+
+
+def _gate_decisions_sql() -> str:
+    from sendready.plans.repair import REPAIRED_AUDIENCE_SQL
+    from sendready.plans.validate import VALIDATION_SQL
+    return f"""
+WITH v AS ({VALIDATION_SQL}),
+landed AS (SELECT DISTINCT campaign_id FROM ({REPAIRED_AUDIENCE_SQL})),
+approved AS (SELECT DISTINCT campaign_id FROM send_approvals
+             WHERE lower(action) = 'release'
+               AND approved_at > TIMESTAMPTZ '2026-06-10 12:00:00+00' - INTERVAL 24 HOUR
+               AND approved_at <= TIMESTAMPTZ '2026-06-10 12:00:00+00'),
+j AS (SELECT v.campaign_id, v.fresh, v.parity, v.verdict,
+             l.campaign_id IS NOT NULL AS landed, a.campaign_id IS NOT NULL AS approved
+      FROM v LEFT JOIN landed l ON l.campaign_id = v.campaign_id
+      LEFT JOIN approved a ON a.campaign_id = v.campaign_id)
+SELECT campaign_id,
+       CASE WHEN approved AND fresh AND parity AND (verdict = 'PASS' OR landed)
+            THEN 'RELEASE' ELSE 'HOLD' END AS status,
+       concat_ws('; ', 'verdict ' || verdict,
+                 CASE WHEN NOT fresh THEN 'copy is stale' END,
+                 CASE WHEN NOT parity THEN 'source and warehouse differ' END,
+                 CASE WHEN verdict = 'FAIL' AND landed THEN 'repaired audience verified' END,
+                 CASE WHEN verdict = 'FAIL' AND NOT landed THEN 'no verified repair' END,
+                 CASE WHEN approved THEN 'release approved' ELSE 'no release approval' END)
+         AS reason,
+       TIMESTAMPTZ '2026-06-10 12:00:00+00' AS updated_at
+FROM j
+"""
+
+
+#: Expected-result SQL (DuckDB) for the decisions after a complete publish: a campaign
+#: has a verified landing exactly when its repaired audience has rows.
+GATE_DECISIONS_SQL = _gate_decisions_sql()

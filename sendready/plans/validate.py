@@ -154,7 +154,23 @@ v AS (
   LEFT JOIN integ i ON i.campaign_id = c.campaign_id)
 SELECT campaign_id, last_success_at, fresh, source_rows, warehouse_rows, parity, duplicate_rows,
        missing_emails, unsubscribed_members,
-       CASE WHEN fresh AND parity AND duplicate_rows = 0 AND missing_emails = 0
-                 AND unsubscribed_members = 0 THEN 'PASS' ELSE 'FAIL' END AS verdict
-FROM v
+       CASE WHEN passed THEN 'PASS' ELSE 'FAIL' END AS verdict,
+       CASE WHEN passed THEN 'fresh, at parity and free of defects' ELSE concat_ws('; ',
+         CASE WHEN last_success_at IS NULL THEN 'the copy has never synced'
+              WHEN NOT fresh THEN printf('the copy is stale: last successful sync %d minutes ago',
+                CAST(floor((epoch_us(TIMESTAMPTZ '2026-06-10 12:00:00+00')
+                            - epoch_us(last_success_at)) / 60000000.0) AS BIGINT)) END,
+         CASE WHEN source_rows > warehouse_rows
+              THEN printf('the source has %d more rows than the warehouse', source_rows - warehouse_rows)
+              WHEN source_rows < warehouse_rows
+              THEN printf('the warehouse has %d more rows than the source', warehouse_rows - source_rows)
+              END,
+         CASE WHEN duplicate_rows > 0 THEN printf(
+           '%d rows repeat a subscriber (those people would get the email more than once)',
+           duplicate_rows) END,
+         CASE WHEN missing_emails > 0 THEN printf('%d rows have no email address', missing_emails) END,
+         CASE WHEN unsubscribed_members > 0
+              THEN printf('%d members have unsubscribed', unsubscribed_members) END) END AS reason
+FROM (SELECT *, fresh AND parity AND duplicate_rows = 0 AND missing_emails = 0
+                AND unsubscribed_members = 0 AS passed FROM v)
 """
