@@ -20,3 +20,26 @@ def table_inventory(spark: SparkSession, root: str, names=TABLE_NAMES) -> DataFr
         F.max("_metadata.file_modification_time").alias("last_modified_utc"))
         for name in names]
     return reduce(DataFrame.unionByName, parts)
+
+
+def catalog_inventory(spark: SparkSession, database: str) -> DataFrame:
+    """One row per table of a catalog database: all its rows and the newest modification
+    time of its files (NULL for tables not backed by files).  Views are skipped.
+
+    Only the catalog's table list is read on the driver; each count is a Spark job.
+    """
+    parts = []
+    for t in spark.catalog.listTables(database):
+        if t.tableType == "VIEW" or t.isTemporary:
+            continue
+        df = spark.table(f"`{database}`.`{t.name}`")
+        try:
+            modified = F.max("_metadata.file_modification_time")
+            df.select(modified)
+        except Exception:
+            modified = F.lit(None).cast("timestamp")
+        parts.append(df.agg(F.lit(t.name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                            modified.alias("last_modified_utc")))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, rows long, last_modified_utc timestamp")
+    return reduce(DataFrame.unionByName, parts)

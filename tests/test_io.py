@@ -84,3 +84,16 @@ def test_column_policy_refuses_to_block_the_key(spark, small):
     from sendready.plans.subscribers import apply_column_policy
     with pytest.raises(ValueError):
         apply_column_policy(read_table(spark, small, "subscribers"), {"subscriber_key": "block"}, "s")
+
+
+def test_catalog_inventory_over_external_tables(spark, odd, tmp_path):
+    from sendready.sources.inventory import catalog_inventory
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS inventory_check LOCATION '{tmp_path / 'db'}'")
+    for name in ("send_flags", "campaigns"):
+        path = str(tmp_path / name)
+        read_table(spark, odd, name).write.parquet(path)
+        spark.sql(f"CREATE TABLE inventory_check.{name} USING parquet LOCATION '{path}'")
+    inv = {r.table_name: (r.rows, r.last_modified_utc) for r in
+           catalog_inventory(spark, "inventory_check").collect()}
+    assert inv["send_flags"][0] == read_table(spark, odd, "send_flags").count()
+    assert inv["campaigns"][0] == 120 and inv["campaigns"][1] is not None
