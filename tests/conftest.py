@@ -14,7 +14,8 @@ for p in (ROOT, ROOT / "tests"):
 def spark(tmp_path_factory):
     from sendready.session import build_session
     session = build_session("local[4]", "sendready-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("wh"))})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
