@@ -138,6 +138,12 @@ def event_orphans(spark: SparkSession, root: str) -> DataFrame:
     return engagement.event_orphans(ds.engagement_events, ds.subscribers, ds.campaigns)
 
 
+def sends_after_unsubscribe(spark: SparkSession, root: str) -> DataFrame:
+    """Send events to subscribers after their rows showed them unsubscribed."""
+    ds = DataSet(spark, root)
+    return engagement.sends_after_unsubscribe(ds.engagement_events, ds.subscribers)
+
+
 def campaign_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct subscribers per campaign."""
     return engagement.campaign_reach_approx(DataSet(spark, root).engagement_events)

@@ -135,6 +135,30 @@ def subscriber_activity_quantiles(events: DataFrame, quantiles=(0.5, 0.9, 0.99),
     return summary.select(F.inline(pairs))
 
 
+def sends_after_unsubscribe(events: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per (campaign, subscriber): send events dated after the day the subscriber's rows first
+    showed them unsubscribed — a consent leak in the sending pipeline.
+
+    The unsubscribe time is the earliest ``_synced`` of a row with lower(status) =
+    'unsubscribed' (any row, deleted ones included), so it is the replication time of
+    the change, not the moment the person unsubscribed; only sends on later calendar days
+    (UTC) count.  Events are de-duplicated and reduced per (campaign, key, day) before the
+    join, so a key with very many events reaches it as a few rows.
+    """
+    since = (subscribers.where(F.lower("status") == F.lit("unsubscribed"))
+             .groupBy("subscriber_key").agg(F.min("_synced").alias("unsubscribed_since")))
+    sends = (typed_events(events)
+             .where((F.col("event_type") == F.lit("send")) & F.col("campaign_id").isNotNull()
+                    & F.col("subscriber_key").isNotNull() & F.col("event_date").isNotNull())
+             .groupBy("campaign_id", "subscriber_key", "event_date")
+             .agg(F.count(F.lit(1)).alias("sends")))
+    late = (sends.join(since, "subscriber_key")
+            .where(F.col("event_date") > utc_date("unsubscribed_since")))
+    return late.groupBy("campaign_id", "subscriber_key").agg(
+        F.sum("sends").alias("sends_after"), F.min("event_date").alias("first_send_after"),
+        F.min("unsubscribed_since").alias("unsubscribed_since"))
+
+
 REJECTED_EVENT_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
     ("event_id", T.StringType()), ("subscriber_key", T.StringType()),
     ("event_type", T.StringType()), ("event_date", T.DateType()),
@@ -238,3 +262,15 @@ SELECT event_id, subscriber_key, event_type, event_date, campaign_id, _synced FR
   WHERE event_date IS NOT NULL AND lower(trim(event_type)) IN ('open', 'click', 'send', 'bounce'))
 WHERE rn = 1
 """
+
+SENDS_AFTER_UNSUBSCRIBE_SQL = f"""
+WITH {_TYPED_CTE},
+since AS (SELECT subscriber_key, min(_synced) AS unsubscribed_since FROM subscribers
+          WHERE lower(status) = 'unsubscribed' GROUP BY 1)
+SELECT t.campaign_id, t.subscriber_key, count(*) AS sends_after,
+       min(t.event_date) AS first_send_after, min(s.unsubscribed_since) AS unsubscribed_since
+FROM typed t JOIN since s ON s.subscriber_key = t.subscriber_key
+WHERE t.event_type = 'send' AND t.campaign_id IS NOT NULL AND t.event_date IS NOT NULL
+  AND t.event_date > CAST(s.unsubscribed_since AT TIME ZONE 'UTC' AS DATE)
+GROUP BY 1, 2
+"""
