@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sendready.functions import DEFAULT_AS_OF, ENGAGEMENT_TYPES, norm_event_type, utc_date
+from sendready.functions import DEFAULT_AS_OF, norm_event_type, utc_date
 from sendready.operators.audience import live_rows
 from sendready.operators.dedupe import first_by
 
