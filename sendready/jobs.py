@@ -158,32 +158,21 @@ def ingest_engagement_events(spark: SparkSession, root: str, target: str | None
     """Land events: quarantine rejected rows, keep one row per event, partition by event date.
 
     ``target`` is the landed table's folder; by default a fresh folder in the
-    shared area.  A later run into the same target rewrites only the event-date
-    partitions that its batch changes: the new contents of those dates are
-    staged in full first, then swapped in with a dynamic partition overwrite.
-    Rerunning the same input adds no rows and rewrites nothing.
+    shared area.  Each run appends only the events that are new or arrive with
+    an earlier delivery, partitioned by event date, as one committed batch;
+    the table reads as the earliest delivery per event.  Rerunning the same
+    input adds no rows.
     """
     target = target or run_dir(spark, "engagement_events")
     accepted, rejected = engagement.split_events(DataSet(spark, root).engagement_events)
     VersionedTable(spark, f"{target}/quarantine").write(
         rejected, schema=engagement.REJECTED_EVENT_SCHEMA)
-    landed = f"{target}/landed"
+    landed = UpdateLog(spark, f"{target}/landed")
     schema = SCHEMAS["engagement_events"]
-    committed = VersionedTable(spark, f"{target}/_batches")
-    if not committed.exists():
-        engagement.landed_events(accepted).hint("rebalance", "event_date").write.mode(
-            "errorifexists").partitionBy("event_date").parquet(landed)
-        committed.write(spark.createDataFrame([("initial",)], "run string"))
-    else:
-        existing = spark.read.schema(schema).parquet(landed)
-        rows, _ = engagement.incremental_landing(accepted, existing)
-        stage = VersionedTable(spark, run_dir(spark, "engagement_events_stage"))
-        stage.write(rows, partition_by=["event_date"])
-        staged = stage.read(schema).select(*engagement.EVENT_COLUMNS)
-        (staged.hint("rebalance", "event_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(landed))
-        committed.append(spark.createDataFrame([("incremental",)], "run string"))
-    return spark.read.schema(schema).parquet(landed).select(*engagement.EVENT_COLUMNS)
+    changes = engagement.new_deliveries(accepted, landed.read(schema))
+    landed.write_batch(changes.hint("rebalance", "event_date"), landed.next_batch_id(),
+                       partition_by=["event_date"])
+    return engagement.dedupe_events(landed.read(schema).drop("batch"))
 
 
 # Subscribers ------------------------------------------------------------------------------

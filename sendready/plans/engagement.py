@@ -177,27 +177,18 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def incremental_landing(accepted: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of the affected event dates after the batch, those dates) for a landed table.
-
-    Only ``(event_id, _synced, event_date)`` of the existing table are read to
-    decide: a batch event wins when its id is new or its delivery is strictly
-    earlier.  The affected dates are those of the winners and of the rows they
-    replace; every other date partition stays as it is.  Rerunning a batch
-    finds no winners and changes nothing.
+def new_deliveries(accepted: DataFrame, landed: DataFrame) -> DataFrame:
+    """Batch events that change the landed table: new ids, or strictly earlier deliveries.
+
+    Only ``(event_id, _synced)`` of the landed rows are read.  Rerunning a batch
+    finds nothing new.
     """
     batch = dedupe_events(accepted)
-    keys = existing.select("event_id", F.col("_synced").alias("_old_synced"),
-                           F.col("event_date").alias("_old_date"))
-    winners = (batch.join(keys, "event_id", "left")
-               .where(F.col("_old_synced").isNull() | (F.col("_synced") < F.col("_old_synced"))))
-    dates = (winners.select("event_date")
-             .unionByName(winners.where(F.col("_old_date").isNotNull())
-                          .select(F.col("_old_date").alias("event_date")))
-             .distinct())
-    kept = (existing.join(dates, "event_date", "left_semi")
-            .join(winners.select("event_id"), "event_id", "left_anti"))
-    return kept.select(*EVENT_COLUMNS).unionByName(winners.select(*EVENT_COLUMNS)), dates
+    known = landed.groupBy("event_id").agg(F.min("_synced").alias("_landed_synced"))
+    return (batch.join(known, "event_id", "left")
+            .where(F.col("_landed_synced").isNull()
+                   | (F.col("_synced") < F.col("_landed_synced")))
+            .select(*EVENT_COLUMNS))
 
 
 def landed_events(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:

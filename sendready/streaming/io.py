@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,21 +48,60 @@ def stream_folder(spark: SparkSession, path: str, schema: T.StructType,
 
 
 class UpdateLog:
-    """Rows updated by each micro-batch, stored under ``<root>/batch=<id>``."""
+    """Rows written per batch id, each batch committed exactly once.
+
+    A batch is written to a fresh folder and then committed by a marker named
+    after its batch id.  A replay of a committed batch writes nothing; the
+    folder of an attempt that failed before its marker is never read.  Nothing
+    is ever deleted or overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commits(self) -> dict[int, str]:
+        fs, p = self._fs_path(f"{self.root}/_commits")
+        if not fs.exists(p):
+            return {}
+        out: dict[int, str] = {}
+        for name in sorted(st.getPath().getName() for st in fs.listStatus(p)):
+            batch, folder = name.split("__", 1)
+            out.setdefault(int(batch), folder)
+        return out
+
+    def next_batch_id(self) -> int:
+        commits = self._commits()
+        return max(commits) + 1 if commits else 0
+
+    def write_batch(self, df: DataFrame, batch_id: int,
+                    partition_by: list[str] | None = None) -> None:
+        if batch_id in self._commits():
+            return
+        folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/data/{folder}")
+        fs, marker = self._fs_path(f"{self.root}/_commits/{batch_id:012d}__{folder}")
+        try:
+            fs.create(marker, False).close()
+        except Exception:
+            if batch_id not in self._commits():
+                raise
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """All logged rows with their ``batch`` id (empty when nothing was logged yet)."""
+        """All committed rows with their ``batch`` id (empty when nothing was committed)."""
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        if not _is_dir(self.spark, self.root):
+        folders = [f"{self.root}/data/{f}" for f in self._commits().values()]
+        if not folders:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.root)
+        return self.spark.read.schema(full).parquet(*folders)
 
     def latest(self, schema: T.StructType, keys: list[str]) -> DataFrame:
         """Per key, the row of the latest batch that updated it."""

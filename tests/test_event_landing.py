@@ -1,10 +1,7 @@
-"""Incremental event landing equals a full recompute and rewrites only touched dates."""
+"""Incremental event landing equals a full recompute and appends only what changes."""
 
 import datetime as dt
 import glob
-import os
-
-from pyspark.sql import functions as F
 
 from sql_expect import assert_same
 from sendready import jobs
@@ -12,22 +9,20 @@ from sendready.plans import engagement
 from sendready.sources.tables import SCHEMAS, read_table
 
 
-def test_rerun_adds_nothing_and_touches_no_file(spark, odd, tmp_path):
+def test_rerun_adds_nothing(spark, odd, tmp_path):
     target = str(tmp_path / "events")
     first = jobs.ingest_engagement_events(spark, odd, target)
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/landed/*/*.parquet")}
     n = first.count()
+    files = set(glob.glob(f"{target}/landed/data/*/*/*.parquet"))
     second = jobs.ingest_engagement_events(spark, odd, target)
     assert second.count() == n
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/landed/*/*.parquet")}
-    touched = [f for f in after if before.get(f) != after[f]]
-    # With no winners no date is affected; an empty overwrite leaves every file in place.
-    assert not touched
+    # Every earlier file is still there; the rerun committed an empty batch.
+    assert files <= set(glob.glob(f"{target}/landed/data/*/*/*.parquet"))
     assert_same(second, engagement.landed_events(engagement.split_events(
         read_table(spark, odd, "engagement_events"))[0]).toPandas())
 
 
-def test_later_batch_with_earlier_redeliveries(spark, tmp_path):
+def test_later_batch_with_earlier_redeliveries(spark):
     # Made-up events: a batch lands, then a second batch brings an earlier delivery of
     # one event, a later delivery of another, and a new event.
     t = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
@@ -40,11 +35,10 @@ def test_later_batch_with_earlier_redeliveries(spark, tmp_path):
 
     first = events([("E1", d1, 5), ("E2", d1, 1), ("E3", d2, 1)])
     second = events([("E1", d1, 2), ("E2", d1, 9), ("E4", d2, 3)])
-    existing = engagement.landed_events(first)
-    rows, dates = engagement.incremental_landing(second, existing)
-    assert {r.event_date for r in dates.collect()} == {d1, d2}
-    merged = existing.join(dates, "event_date", "left_anti").unionByName(rows)
-    expected = engagement.landed_events(first.unionByName(second))
-    assert_same(merged, expected.toPandas())
+    landed = engagement.landed_events(first)
+    changes = engagement.new_deliveries(second, landed)
+    assert {r.event_id for r in changes.collect()} == {"E1", "E4"}
+    merged = engagement.dedupe_events(landed.unionByName(changes))
+    assert_same(merged, engagement.landed_events(first.unionByName(second)).toPandas())
     assert {r.event_id: r._synced.hour for r in merged.collect()} == {"E1": 14, "E2": 13,
                                                                       "E3": 13, "E4": 15}
