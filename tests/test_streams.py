@@ -121,3 +121,11 @@ def test_hourly_arrivals_with_watermark_in_order(spark, root, tmp_path):
                 .agg(F.count(F.lit(1)).alias("arrivals"),
                      F.count_distinct("event_id").alias("distinct_events")))
     assert_same(streams.arrival_result(log), expected.toPandas())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, root, tmp_path):
+    """Tables written by Spark are folders of part files; the stream reads all of them."""
+    flags = read_table(spark, root, "send_flags")
+    flags.repartition(3).write.parquet(str(tmp_path / "data" / "send_flags.parquet"))
+    got = jobs.send_gate_stream(spark, str(tmp_path / "data"), str(tmp_path / "work"))
+    assert_same(got, gate.current_gate(flags).toPandas())
