@@ -112,3 +112,33 @@ def test_load_snapshot_twice_gives_the_same_table(spark, odd, tmp_path):
     a = jobs.load_audience_snapshot(spark, odd, str(tmp_path / "a"))
     b = jobs.load_audience_snapshot(spark, odd, str(tmp_path / "b"))
     assert_same(a, b.toPandas())
+
+
+def test_preflight_run_laws(spark, odd, tmp_path):
+    ds = DataSet(spark, odd)
+    out = jobs.preflight_campaign_run(spark, odd, str(tmp_path / "run"))
+    rows = out.collect()
+    assert len(rows) == ds.campaigns.count()
+    approved = {r.campaign_id for r in decisions.approved_campaigns(ds.send_approvals).collect()}
+    for r in rows:
+        if r.status == "RELEASE":
+            assert r.campaign_id in approved and (r.verdict == "PASS" or r.landed)
+        if r.verdict == "FAIL":
+            assert r.held and r.status == "HOLD" or r.campaign_id in approved
+        if r.resynced:
+            # A re-sync restores freshness. Parity can still fail: the export may carry
+            # lines the warehouse never holds (bad dates, a row id on several lines).
+            assert "stale" not in r.findings and "never synced" not in r.findings
+    # Holds were appended to the send-flag log before the final decisions.
+    log = spark.read.parquet(str(tmp_path / "run" / "send_flags"))
+    assert log.count() == len(rows) + sum(1 for r in rows if r.held)
+
+
+def test_readiness_board_covers_the_next_two_weeks(spark, odd):
+    board = jobs.campaign_readiness_board(spark, odd)
+    start = DEFAULT_AS_OF
+    end = DEFAULT_AS_OF + dt.timedelta(days=14)
+    scheduled = (DataSet(spark, odd).campaigns
+                 .where(F.col("scheduled_at").between(F.lit(start), F.lit(end))).count())
+    assert board.count() == scheduled
+    assert board.where(F.col("verdict").isNull()).count() == 0
