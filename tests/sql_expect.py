@@ -49,9 +49,23 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, type(x).__name__, str(x)) for x in r))
 
 
+def spark_frame(spark_df) -> pd.DataFrame:
+    """Collect to pandas with instants in UTC, whatever the session time zone."""
+    from pyspark.sql import types as T
+    got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for field in spark_df.schema.fields:
+        if isinstance(field.dataType, T.TimestampType) and field.name in got.columns:
+            col = pd.to_datetime(got[field.name])
+            if col.dt.tz is None:
+                col = col.dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT")
+            got[field.name] = col.dt.tz_convert("UTC").dt.tz_localize(None)
+    return got
+
+
 def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
     columns = columns or list(expected.columns)
-    got = spark_df.toPandas()
+    got = spark_frame(spark_df)
     a, b = rows_of(got, columns), rows_of(expected, columns)
     assert len(a) == len(b), f"row count: spark {len(a)} != duckdb {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
