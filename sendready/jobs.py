@@ -232,6 +232,11 @@ def audience_email_drift(spark: SparkSession, root: str) -> DataFrame:
     return audience_checks.audience_email_drift(ds.campaign_audience, ds.subscribers)
 
 
+def campaign_defect_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, missing emails, missing keys and re-introduced keys per campaign and sync day."""
+    return audience_checks.campaign_defect_trend(DataSet(spark, root).campaign_audience)
+
+
 def audience_repeat_loads(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded twice and row ids with conflicting contents."""
     return audience_checks.audience_repeat_loads(DataSet(spark, root).campaign_audience)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendready.functions import is_missing, norm_email
+from sendready.functions import is_missing, norm_email, utc_date
 from sendready.operators.audience import live_rows
 from sendready.operators.dedupe import first_by
 
@@ -57,6 +57,36 @@ def audience_email_drift(audience: DataFrame, subscribers: DataFrame) -> DataFra
             .select("campaign_id", "subscriber_key", "audience_email", "subscriber_email"))
 
 
+def campaign_defect_trend(audience: DataFrame) -> DataFrame:
+    """Per campaign and sync day (UTC date of ``_synced``): rows delivered by that day's syncs,
+    and how many lack an email, lack a key, or bring back a key the campaign already had.
+
+    All warehouse rows count, deleted ones included, because the question is what each
+    sync delivered.  A key's first row is its earliest by (``_synced``, row id), found by
+    aggregation; rows are joined back on (campaign, key), so a key with many rows never
+    sorts in one task.  Of identical copies of a first row, one is the first.
+    """
+    rows = audience.withColumn("sync_date", utc_date("_synced"))
+    group = ["campaign_id", "subscriber_key"]
+    keyed = rows.where(F.col("subscriber_key").isNotNull())
+    first = keyed.groupBy(*group).agg(F.min(F.struct("_synced", "audience_row_id")).alias("f"))
+    is_first = ((F.col("_synced") == F.col("f._synced"))
+                & (F.col("audience_row_id") == F.col("f.audience_row_id")))
+    repeats = (keyed.join(first, group)
+               .groupBy("campaign_id", "subscriber_key", "sync_date", is_first.alias("is_first"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("campaign_id", "sync_date")
+               .agg(F.sum(F.col("n") - F.col("is_first").cast("long")).alias("repeat_key_rows")))
+    totals = rows.groupBy("campaign_id", "sync_date").agg(
+        F.count(F.lit(1)).alias("synced_rows"),
+        F.count_if(is_missing("email")).alias("missing_email_rows"),
+        F.count_if(F.col("subscriber_key").isNull()).alias("null_key_rows"))
+    return (totals.join(repeats, ["campaign_id", "sync_date"], "left")
+            .fillna(0, ["repeat_key_rows"])
+            .select("campaign_id", "sync_date", "synced_rows", "missing_email_rows",
+                    "null_key_rows", "repeat_key_rows"))
+
+
 def audience_repeat_loads(audience: DataFrame) -> DataFrame:
     """Per campaign: contents loaded more than once and row ids carried by conflicting contents."""
     contents = audience.groupBy(*AUDIENCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
@@ -121,3 +151,16 @@ FROM mem m JOIN cur c ON c.subscriber_key = m.subscriber_key
 WHERE lower(regexp_replace(m.audience_email, '^\\s+|\\s+$', '', 'g'))
    <> lower(regexp_replace(c.subscriber_email, '^\\s+|\\s+$', '', 'g'))
 """
+
+DEFECT_TREND_SQL = """
+WITH r AS (SELECT *, CAST(_synced AT TIME ZONE 'UTC' AS DATE) AS sync_date FROM campaign_audience),
+ranked AS (
+  SELECT *, CASE WHEN subscriber_key IS NOT NULL THEN row_number() OVER (
+              PARTITION BY campaign_id, subscriber_key ORDER BY _synced, audience_row_id) END AS rn
+  FROM r)
+SELECT campaign_id, sync_date, count(*) AS synced_rows,
+       count(*) FILTER (WHERE email IS NULL OR email = '') AS missing_email_rows,
+       count(*) FILTER (WHERE subscriber_key IS NULL) AS null_key_rows,
+       count(*) FILTER (WHERE rn > 1) AS repeat_key_rows
+FROM ranked GROUP BY 1, 2
+"""
