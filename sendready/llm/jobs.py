@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendready.llm import (bpe, line_dedup, mixing, nearest, secret_scan, simhash, toxicity, url_rules,
+from sendready.llm import (bpe, byte_repeats, line_dedup, mixing, nearest, secret_scan, simhash, toxicity, url_rules,
                            winnowing)
 from sendready.llm.words import text_or_empty, word_count
 from sendready.session import run_dir
@@ -113,6 +113,13 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         winnowing.likeness(own, changed).alias("near_edited"), winnowing.likeness(own, following).alias("near_next"))
 
 
+def remove_byte_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    cut = byte_repeats.remove_repeats(read(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicate_groups(read(spark, sf_dir, "documents"))

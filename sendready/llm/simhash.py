@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sendready.llm.components import connected_components
+from sendready.llm.grouping import whole_groups
 from sendready.llm.words import text_or_empty
 
 BITS = 64
@@ -120,8 +121,8 @@ def _block_keys(prints: Column, max_bits: int) -> Column:
 
 
 def _link_groups(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    """Link whole groups of rows sorted by pair and bits; a batch's last group waits for the next."""
-    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links within every group of rows that agree on a pair of blocks."""
+    for rows in whole_groups(batches, ["pair", "bits"]):
         keys = rows[["pair", "bits"]].to_numpy()
         groups = np.cumsum(np.concatenate([[0], (keys[1:] != keys[:-1]).any(axis=1)]))
         prints = rows["print"].to_numpy().view(np.uint64)
@@ -129,17 +130,7 @@ def _link_groups(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.
         prints = prints[order]
         parent = trie_links(groups[order], prints, max_bits)
         other = parent != np.arange(len(rows))
-        return pd.DataFrame({"a": prints[other].view(np.int64), "b": prints[parent[other]].view(np.int64)})
-
-    held = None
-    for batch in batches:
-        rows = pd.concat([held, batch])
-        last = (rows[["pair", "bits"]] == rows[["pair", "bits"]].iloc[-1:].to_numpy()).all(axis=1)
-        held = rows[last]
-        if not last.all():
-            yield linked(rows[~last])
-    if held is not None and len(held):
-        yield linked(held)
+        yield pd.DataFrame({"a": prints[other].view(np.int64), "b": prints[parent[other]].view(np.int64)})
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
