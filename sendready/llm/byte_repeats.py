@@ -1,6 +1,6 @@
 """Remove every byte that a long enough repeated string covers, wherever it repeats.
 
-Of every ``LENGTH``-byte string, the 200-byte piece with the smallest hash is its anchor, so
+Of every ``LENGTH``-byte string, the 128-byte piece with the smallest hash is its anchor, so
 equal strings have equal anchors at equal offsets.  Around anchors that occur more than once,
 the texts are laid side by side and a suffix array of the collection is built column by column
 from the right: each round puts one more byte in front of every text, moves the texts into
@@ -24,7 +24,7 @@ from pyspark.sql.functions import pandas_udf
 from sendready.llm.grouping import whole_groups
 from sendready.llm.words import text_or_empty
 
-LENGTH, ANCHOR = 400, 200
+LENGTH, ANCHOR = 400, 128
 BEFORE = LENGTH - ANCHOR  # bytes that a string can have before its anchor
 COLUMNS = BEFORE + LENGTH
 OUTSIDE = 255  # a byte that no UTF-8 text holds
@@ -34,21 +34,17 @@ def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and offsets of the anchors of all LENGTH-byte strings; ties take the rightmost."""
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    factor, power = np.array([0x9E3779B97F4A7C15], dtype=np.uint64), {}
-    hashes, size = {1: np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1)}, 1
-    while size < 128:  # a hash of twice the length from two neighbouring ones
-        power[size] = factor
-        hashes[2 * size] = hashes[size][:-size] * factor + hashes[size][size:]
-        factor, size = factor * factor, 2 * size
-    n = len(data) - ANCHOR + 1
-    value = (hashes[128][:n] * power[64] + hashes[64][128:128 + n]) * power[8] + hashes[8][192:192 + n]
+    factor = np.array([0x9E3779B97F4A7C15], dtype=np.uint64)
+    value, size = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while size < ANCHOR:  # a hash of twice the length from two neighbouring ones
+        value, factor, size = value[:-size] * factor + value[size:], factor * factor, 2 * size
     value = (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
     def smaller(v: np.ndarray, p: np.ndarray, apart: int) -> tuple[np.ndarray, np.ndarray]:
         right = v[apart:] <= v[:-apart]
         return np.where(right, v[apart:], v[:-apart]), np.where(right, p[apart:], p[:-apart])
 
-    low, place, width = value, np.arange(n, dtype=np.int32), 1
+    low, place, width = value, np.arange(len(value), dtype=np.int32), 1
     while 2 * width <= BEFORE + 1:
         low, place = smaller(low, place, width)
         width *= 2
@@ -124,8 +120,8 @@ def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[dict],
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``spans`` (start and end offsets of removed bytes) and ``kept``
-    (the remaining bytes) for every row of (doc_id, text).
+    """``doc_id``, ``n_bytes``, ``copies`` (rows with this very text), ``spans`` (start and end
+    offsets of removed bytes) and ``kept`` (the remaining bytes) for every row of (doc_id, text).
 
     Texts count as UTF-8 bytes, missing ones as empty; repeated rows repeat each other.  Strings
     are judged on the whole input and never cross documents."""
@@ -144,20 +140,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["anchor", "text_key", "place", "copies", "bytes"])
 
     rows = docs.select("doc_id", text_or_empty(F.col("text")).cast("binary").alias("data")).select(
-        "doc_id", F.unhex(F.sha2("data", 256)).alias("text_key"), "data")
+        "doc_id", F.substring(F.unhex(F.sha2("data", 256)), 1, 16).alias("text_key"), "data")
     texts = rows.groupBy("text_key").agg(F.any_value("data").alias("data"), F.count(F.lit(1)).alias("copies"))
-    places = (texts.where(F.octet_length("data") >= LENGTH).select("text_key", "copies", anchors("data").alias("a"))
-              .select("text_key", "copies", F.explode(F.arrays_zip("a.hashes", "a.places")).alias("a"))
-              .select("text_key", "copies", F.col("a.hashes").alias("anchor"), F.col("a.places").alias("place")).checkpoint())
-    several = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where(F.col("n") > 1).select("anchor")
-    wanted = places.join(several, "anchor").groupBy("text_key").agg(F.collect_list(F.struct("anchor", "place")).alias("at"))
+    found = (rows.where(F.octet_length("data") >= LENGTH).select("text_key", anchors("data").alias("a"))
+             .select("text_key", "a.hashes", "a.places").checkpoint())
+    several = (found.select(F.explode("hashes").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > 1).select("anchor"))
+    places = found.select("text_key", F.explode(F.arrays_zip(F.col("hashes").alias("anchor"), F.col("places").alias("place"))).alias("a"))
+    wanted = (places.select("text_key", "a.anchor", "a.place").join(several, "anchor")
+              .groupBy("text_key").agg(F.collect_set(F.struct("anchor", "place")).alias("at")))
     spans = (texts.join(wanted, "text_key").select("text_key", "data", "copies", "at")
              .mapInPandas(lay_out, "anchor long, text_key binary, place int, copies long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInPandas(_repeats, "text_key binary, start int, end int")
              .groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     none = F.array().cast("array<int>")
-    done = (texts.join(spans, "text_key", "left")
-            .select("text_key", F.octet_length("data").cast("long").alias("n_bytes"),
-                    cut("data", F.coalesce("starts", none), F.coalesce("ends", none)).alias("c")))
-    return rows.select("doc_id", "text_key").join(done, "text_key").select("doc_id", "n_bytes", "c.spans", "c.kept")
+    return (rows.select("doc_id", "text_key").join(texts, "text_key").join(spans, "text_key", "left")
+            .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "copies",
+                    cut("data", F.coalesce("starts", none), F.coalesce("ends", none)).alias("c"))
+            .select("doc_id", "n_bytes", "copies", "c.spans", "c.kept"))

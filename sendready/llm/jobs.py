@@ -117,7 +117,7 @@ def remove_byte_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere too."""
     cut = byte_repeats.remove_repeats(read(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "copies")
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
