@@ -38,7 +38,7 @@ TERMINAL_RUN_STATUSES = ("completed", "failed", "skipped")
 HEADER_ROW_ID = "audience_row_id"
 
 #: Accepted added_date text: a day, or a day and a time to the second.
-_ADDED_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_ADDED_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendready.functions import DEFAULT_AS_OF
+from sendready.functions import DEFAULT_AS_OF, ts_lit
 from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_freshness
 from sendready.operators.audience import live_rows
 from sendready.operators.schema import conform
@@ -25,7 +25,7 @@ from sendready.plans import (audience_checks, contracts, decisions, engagement,
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
 from sendready.sources.exports import data_lines, latest_exports
-from sendready.sources.tables import SCHEMAS
+from sendready.sources.tables import SCHEMAS, table_path
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
@@ -170,8 +170,7 @@ def ingest_engagement_events(spark: SparkSession, root: str, target: str | None
     landed = UpdateLog(spark, f"{target}/landed")
     schema = SCHEMAS["engagement_events"]
     changes = engagement.new_deliveries(accepted, landed.read(schema))
-    landed.write_batch(changes.hint("rebalance", "event_date"), landed.next_batch_id(),
-                       partition_by=["event_date"])
+    landed.append(changes.hint("rebalance", "event_date"), partition_by=["event_date"])
     return engagement.dedupe_events(landed.read(schema).drop("batch"))
 
 
@@ -327,9 +326,9 @@ def parity_value_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Drift report for the export batch against the audience schema (new columns
-    admitted, known types locked)."""
-    batch = data_lines(DataSet(spark, root).audience_export)
+    """Drift report for the export batch, as it is stored, against the audience schema (new
+    columns admitted, known types locked)."""
+    batch = data_lines(spark.read.parquet(table_path(root, "audience_export")))
     _, report = conform(batch, SCHEMAS["campaign_audience"], "ALLOW_COLUMNS", type_locked=True)
     return report
 
@@ -470,18 +469,22 @@ def preflight_campaign_run(spark: SparkSession, root: str, work: str | None = No
     """Validate, resync, hold, repair, publish, verify and gate every campaign."""
     ds = DataSet(spark, root)
     work = work or run_dir(spark, "preflight")
+    flag_log = f"{work}/send_flags"
+
+    def hold(failing: DataFrame) -> None:
+        (failing.select("campaign_id", F.lit("HOLD").alias("status"), "reason", ts_lit(as_of).alias("updated_at"))
+         .write.mode("append").parquet(flag_log))
+
     result = preflight.preflight(ds.campaigns, ds.sync_log, ds.audience_export,
                                  ds.campaign_audience, ds.subscribers, ds.send_approvals,
                                  VersionedTable(spark, f"{work}/destination"), as_of,
-                                 flags=ds.send_flags, runs=ds.publish_runs)
+                                 flags=ds.send_flags, runs=ds.publish_runs, hold=hold)
     table = VersionedTable(spark, f"{work}/report")
-    table.write(result)
-    flags = table.read()
-    holds = flags.where("held").select("campaign_id", F.lit("HOLD").alias("status"),
-                                       F.col("findings").alias("reason"), "updated_at")
-    final = flags.select("campaign_id", "status", "reason", "updated_at")
-    holds.unionByName(final).write.mode("append").parquet(f"{work}/send_flags")
-    return flags
+    # The decision is a second later than the hold that it replaces.
+    table.write(result.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 SECOND")))
+    (table.read().select("campaign_id", "status", "reason", "updated_at")
+     .write.mode("append").parquet(flag_log))
+    return table.read()
 
 
 def campaign_readiness_board(spark: SparkSession, root: str,
@@ -570,6 +573,29 @@ def stream_export_ingest(spark: SparkSession, folder: str, work: str | None = No
 
 # Synthetic data ---------------------------------------------------------------------------
 
+def generate_test_audience(spark: SparkSession, root: str, target: str | None = None,
+                           seed: int = 42) -> DataFrame:
+    """A rehearsal audience of a fifth as many rows as there are subscribers, one in 25 a repeated
+    key and one in 40 an unsubscribed member; written as CSV parts beside a manifest of the counts."""
+    from sendready.sources import generate
+    target = target or run_dir(spark, "rehearsal_audience")
+    subs = DataSet(spark, root).subscribers
+    rows = subs.select("subscriber_key").distinct().count() // 5
+    repeated, unsubscribed = rows // 25, rows // 40
+    audience = generate.rehearsal_audience(subs, rows, repeated, unsubscribed, seed=seed)
+    csv_parts.write_csv_chunks(audience, f"{target}/audience", 100_000)
+    counts = spark.createDataFrame([(rows, repeated, unsubscribed)],
+                                   "audience_rows long, duplicate_rows long, unsubscribed_members long")
+    counts.coalesce(1).write.json(f"{target}/manifest")
+    return csv_parts.read_csv_parts(spark, f"{target}/audience", audience.schema)
+
+
+def post_send_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, sends that went out while its gate was on hold, and repeat recipients."""
+    ds = DataSet(spark, root)
+    return engagement.post_send_audit(ds.engagement_events, ds.send_flags)
+
+
 def generate_dataset(spark: SparkSession, out: str, n_subscribers: int = 1_000_000,
                      n_events: int = 1_500_000, audience_rows: int = 200_000,
                      duplicates: int = 8_000, unsubscribed: int = 5_000, seed: int = 42,
@@ -584,7 +610,10 @@ def generate_dataset(spark: SparkSession, out: str, n_subscribers: int = 1_000_0
     subs = csv_parts.read_csv_parts(spark, subs_path, generate.SUBSCRIBER_SCHEMA)
     csv_parts.write_csv_chunks(generate.gen_events(spark, n_events, n_subscribers, seed=seed),
                                f"{out}/engagement_events", chunk_size)
-    audience = generate.gen_audience(subs, audience_rows, duplicates, unsubscribed, seed=seed)
+    audience = generate.rehearsal_audience(generate.as_replicated(subs), audience_rows, duplicates,
+                                           unsubscribed, seed=seed).select(
+        "audience_row_id", F.lit(generate.CAMPAIGN_IDS[0]).alias("campaign_id"), "subscriber_key",
+        "email", "country", "added_date")
     csv_parts.write_csv_chunks(audience, audience_path, chunk_size)
     events = csv_parts.read_csv_parts(spark, f"{out}/engagement_events", generate.EVENT_SCHEMA)
     landed = csv_parts.read_csv_parts(spark, audience_path, generate.AUDIENCE_SCHEMA)

@@ -8,6 +8,8 @@ shuffle of both sides by key; keys never pair with more than their own rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ from sendready.operators.dedupe import first_by
 MODES = ("add_update", "overwrite", "append")
 
 
+def without_keys(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key is not in ``other``; a missing key value equals a missing one."""
+    taken = other.select(*[F.col(k).alias(f"_taken_{k}") for k in keys])
+    same = reduce(and_, [rows[k].eqNullSafe(taken[f"_taken_{k}"]) for k in keys])
+    return rows.join(taken, same, "left_anti")
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str] | None, order_by: list[str],
            mode: str = "add_update") -> DataFrame:
     """Keyed import of ``batch`` into ``target``.
@@ -34,7 +43,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str] | None, order_by
     latest = first_by(batch, keys, order_by, last=True).select(*cols)
     if mode == "overwrite":
         return latest
-    return target.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+    return without_keys(target, latest, keys).unionByName(latest)
 
 
 def apply_snapshot_to_history(history: DataFrame | None, snapshot: DataFrame, keys: list[str],

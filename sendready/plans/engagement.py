@@ -288,3 +288,71 @@ WHERE t.event_type = 'send' AND t.campaign_id IS NOT NULL AND t.event_date IS NO
   AND t.event_date > CAST(s.unsubscribed_since AT TIME ZONE 'UTC' AS DATE)
 GROUP BY 1, 2
 """
+
+
+def post_send_audit(events: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per campaign: sends, recipients, repeat recipients, and sends on days that its gate was on
+    hold from midnight to midnight (UTC).
+
+    Each event id is one send, however often it was delivered.  The gate's log becomes periods of
+    one status (of writes in the same second, HOLD counts), and these become whole days on hold,
+    a short list per campaign that the sends are joined to by day."""
+    writes = flags.groupBy("campaign_id", "updated_at").agg(F.bool_or(F.col("status") == "HOLD").alias("hold"))
+    until = F.lead("updated_at").over(Window.partitionBy("campaign_id").orderBy("updated_at"))
+    changes = writes.withColumn("until", until)
+    before = F.lag("hold").over(Window.partitionBy("campaign_id").orderBy("updated_at"))
+    turns = changes.withColumn("turn", (~before.eqNullSafe(F.col("hold"))).cast("int"))
+    stretch = F.sum("turn").over(Window.partitionBy("campaign_id").orderBy("updated_at"))
+    held = (turns.withColumn("stretch", stretch).where("hold").groupBy("campaign_id", "stretch")
+            .agg(F.min("updated_at").alias("start"), F.max_by("until", "updated_at").alias("end")))
+    sends = events.where((F.lower(F.trim("event_type")) == "send") & F.col("campaign_id").isNotNull())
+    last = sends.agg(F.max("event_date")).first()[0]
+    last_day = F.coalesce(F.to_date("end"), F.date_add(F.lit(last).cast("date"), 1))
+    first = F.to_date(F.col("start") - F.expr("INTERVAL 1 MICROSECOND")) + 1
+    days = (held.withColumns({"from_day": first, "to_day": F.date_sub(last_day, 1)})
+            .where(F.col("from_day") <= F.col("to_day"))
+            .select("campaign_id", F.explode(F.sequence("from_day", "to_day")).alias("event_date"))
+            .withColumn("held", F.lit(True)))
+    marked = (sends.groupBy("campaign_id", "event_date", "subscriber_key", "event_id").count()
+              .join(days, ["campaign_id", "event_date"], "left"))
+    per_send = (marked.groupBy("campaign_id", "subscriber_key", "event_id")
+                .agg(F.coalesce(F.bool_or("held"), F.lit(False)).alias("held")))
+    counts = per_send.groupBy("campaign_id").agg(
+        F.count_distinct("event_id").alias("sends"),
+        F.count_distinct(F.when(F.col("held"), F.col("event_id"))).alias("held_sends"))
+    people = (per_send.where(F.col("subscriber_key").isNotNull()).groupBy("campaign_id", "subscriber_key")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("campaign_id")
+              .agg(F.count(F.lit(1)).alias("recipients"), F.count_if(F.col("n") > 1).alias("repeat_recipients")))
+    on_hold = marked.where("held").groupBy("campaign_id").agg(F.count_distinct("event_date").alias("held_days"))
+    return (counts.join(people, "campaign_id", "left").join(on_hold, "campaign_id", "left").fillna(0)
+            .select("campaign_id", "sends", "recipients", "repeat_recipients", "held_sends", "held_days"))
+
+
+#: Expected result of ``post_send_audit``, day by day instead of by periods.
+POST_SEND_AUDIT_SQL = """
+WITH gate AS (
+  SELECT campaign_id, epoch_us(updated_at) AS t, bool_or(status = 'HOLD') AS hold
+  FROM send_flags GROUP BY 1, 2),
+sends AS (
+  SELECT DISTINCT campaign_id, event_id, subscriber_key, event_date FROM engagement_events
+  WHERE lower(trim(event_type)) = 'send' AND campaign_id IS NOT NULL),
+days AS (
+  SELECT DISTINCT campaign_id, event_date, epoch_us(event_date::TIMESTAMP) AS t FROM sends
+  WHERE event_date IS NOT NULL),
+held AS (
+  SELECT d.campaign_id, d.event_date FROM days d JOIN gate g ON g.campaign_id = d.campaign_id
+  GROUP BY 1, 2, d.t
+  HAVING coalesce(arg_max(g.hold, g.t) FILTER (g.t <= d.t), false)
+     AND count(*) FILTER (NOT g.hold AND g.t > d.t AND g.t < d.t + 86400000000) = 0),
+people AS (
+  SELECT campaign_id, count(*) AS recipients, count(*) FILTER (n > 1) AS repeat_recipients
+  FROM (SELECT campaign_id, subscriber_key, count(DISTINCT event_id) AS n FROM sends
+        WHERE subscriber_key IS NOT NULL GROUP BY 1, 2) GROUP BY 1)
+SELECT s.campaign_id, count(DISTINCT s.event_id) AS sends, coalesce(any_value(p.recipients), 0) AS recipients,
+       coalesce(any_value(p.repeat_recipients), 0) AS repeat_recipients,
+       count(DISTINCT s.event_id) FILTER (h.event_date IS NOT NULL) AS held_sends,
+       count(DISTINCT h.event_date) AS held_days
+FROM sends s LEFT JOIN held h ON h.campaign_id = s.campaign_id AND h.event_date = s.event_date
+LEFT JOIN people p ON p.campaign_id = s.campaign_id
+GROUP BY 1
+"""

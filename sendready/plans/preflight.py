@@ -14,6 +14,7 @@ write besides the appended send flags.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from sendready.functions import DEFAULT_AS_OF, ts_lit
 from sendready.operators.gate import current_gate
 from sendready.operators.runs import run_outcomes
 from sendready.plans import decisions, exports, publish, repair, validate
+from sendready.sources.exports import latest_exports
 from sendready.sources.versioned import VersionedTable
 
 
@@ -32,9 +34,10 @@ def heal(campaigns_to_sync: DataFrame, raw_export: DataFrame, audience: DataFram
     synced = exports.sync_snapshot(raw_export.join(ids, "campaign_id", "left_semi"),
                                    audience.join(ids, "campaign_id", "left_semi"), as_of)
     healed = synced.unionByName(audience.select(*synced.columns).join(ids, "campaign_id", "left_anti"))
-    polls = (campaigns_to_sync.select("connection_id").distinct()
-             .select("connection_id", ts_lit(as_of).alias("observed_at"),
-                     ts_lit(as_of).alias("succeeded_at"),
+    # A re-synced copy is as fresh as the export that it was made from.
+    polls = (latest_exports(raw_export).join(campaigns_to_sync, "campaign_id")
+             .groupBy("connection_id").agg(F.max("exported_at").alias("succeeded_at"))
+             .select("connection_id", ts_lit(as_of).alias("observed_at"), "succeeded_at",
                      F.lit(None).cast("timestamp").alias("failed_at"),
                      F.lit("scheduled").alias("sync_state")))
     return healed, sync_log.unionByName(polls)
@@ -43,11 +46,13 @@ def heal(campaigns_to_sync: DataFrame, raw_export: DataFrame, audience: DataFram
 def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
               audience: DataFrame, subscribers: DataFrame, approvals: DataFrame,
               destination: VersionedTable, as_of: dt.datetime = DEFAULT_AS_OF,
-              flags: DataFrame | None = None, runs: DataFrame | None = None) -> DataFrame:
+              flags: DataFrame | None = None, runs: DataFrame | None = None,
+              hold: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """One row per campaign describing every step and the final gate status.
 
     With the send-flag log and the publish-run records, each row also shows
-    the gate before this run and how the campaign's last publish ended.
+    the gate before this run and how the campaign's last publish ended.  ``hold``
+    gets the failing campaigns (campaign_id, reason) before any other step.
     """
     work = destination.root.rsplit("/", 1)[0]
 
@@ -60,6 +65,8 @@ def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
 
     first = materialise("validation_before", validate.validate_campaign_audiences(
         campaigns, sync_log, raw_export, audience, subscribers, as_of))
+    if hold is not None:
+        hold(first.where("verdict = 'FAIL'").select("campaign_id", "reason"))
     to_sync = (first.where(~F.col("fresh") | ~F.col("parity")).select("campaign_id")
                .join(campaigns.select("campaign_id", "connection_id"), "campaign_id"))
     healed, log = heal(to_sync, raw_export, audience, sync_log, as_of)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,8 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (local runs, tests) a private folder is created and registered as the
-    checkpoint directory, so later ``checkpoint()`` calls land in the same place.
+    unset on a local master (development, tests) a private folder is created and
+    registered as the checkpoint directory, so later ``checkpoint()`` calls land in
+    the same place.  On a cluster every machine would have its own such folder, so
+    a missing setting is an error there.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None)
@@ -55,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             base = current.rsplit("/", 1)[0]
     if not base:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="sendready-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -29,7 +29,8 @@ def latest_exports(raw: DataFrame) -> DataFrame:
 
 def latest_data_lines(raw: DataFrame) -> DataFrame:
     """Data lines of each campaign's latest export only; older exports contribute nothing."""
-    return data_lines(raw).join(latest_exports(raw), ["campaign_id", "exported_at"], "left_semi")
+    latest = raw.join(latest_exports(raw), ["campaign_id", "exported_at"], "left_semi")
+    return data_lines(latest)
 
 
 def quarantine_reason() -> F.Column:

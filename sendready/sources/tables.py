@@ -1,7 +1,7 @@
 """Declared schemas of the replicated tables and logs, and a reader that enforces them.
 
-Every table is read with its declared schema (never inferred), so a drifted
-file fails loudly instead of silently changing a type.  Timestamps marked UTC
+Every table is read with its declared schema (never inferred), so a column that
+changed its type fails loudly; new and missing columns are what ``conform_schema`` reports.  Timestamps marked UTC
 are instants (``timestamp``); ``added_date`` in the warehouse audience is a
 zoneless wall-clock time (``timestamp_ntz``).
 """

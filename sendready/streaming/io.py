@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sendready.operators.dedupe import first_by
 from sendready.sources.tables import SCHEMAS, table_path
+from sendready.sources.versioned import CommitMarkers
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -59,46 +60,32 @@ class UpdateLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _commits(self) -> dict[int, str]:
-        fs, p = self._fs_path(f"{self.root}/_commits")
-        if not fs.exists(p):
-            return {}
-        out: dict[int, str] = {}
-        for name in sorted(st.getPath().getName() for st in fs.listStatus(p)):
-            batch, folder = name.split("__", 1)
-            out.setdefault(int(batch), folder)
-        return out
-
-    def next_batch_id(self) -> int:
-        commits = self._commits()
-        return max(commits) + 1 if commits else 0
+        self.commits = CommitMarkers(spark, f"{self.root}/_commits")
 
     def write_batch(self, df: DataFrame, batch_id: int,
-                    partition_by: list[str] | None = None) -> None:
-        if batch_id in self._commits():
-            return
+                    partition_by: list[str] | None = None) -> bool:
+        """Commit ``df`` under a stream's batch id; false when that batch is committed already."""
+        if batch_id in self.commits.numbers():
+            return False
         folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/data/{folder}")
-        fs, marker = self._fs_path(f"{self.root}/_commits/{batch_id:012d}__{folder}")
-        try:
-            fs.create(marker, False).close()
-        except Exception:
-            if batch_id not in self._commits():
-                raise
+        return self.commits.claim(batch_id, folder)
+
+    def append(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
+        """Commit ``df`` under the next free id.  When another writer takes that id first, the
+        rows are written again under the one after it, so none are lost."""
+        while True:
+            batch_id = max(self.commits.numbers(), default=-1) + 1
+            if self.write_batch(df, batch_id, partition_by):
+                return batch_id
 
     def read(self, schema: T.StructType) -> DataFrame:
         """All committed rows with their ``batch`` id (empty when nothing was committed)."""
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        folders = [f"{self.root}/data/{f}" for f in self._commits().values()]
+        folders = [f"{self.root}/data/{f}" for f in self.commits.folders().values()]
         if not folders:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(*folders)

@@ -103,19 +103,13 @@ ARRIVAL_LOG = T.StructType([
     T.StructField("event_id", T.StringType()), T.StructField("arrivals", T.LongType())])
 
 
-def arrival_updates(events: DataFrame, width: str = "1 hour",
-                    allowed_lateness: str | None = None) -> DataFrame:
+def arrival_updates(events: DataFrame, width: str = "1 hour") -> DataFrame:
     """Arrivals per (campaign, hour of ``_synced``, event id).
 
-    By default there is no watermark: a late row still lands in its hour, and
-    state is kept for every hour.  With ``allowed_lateness`` a watermark on
-    ``_synced`` lets Spark drop the state of hours that the watermark has
-    passed (rows later than that are then ignored).  Keeping the event id in
-    the key lets the distinct count be exact without a distinct aggregate in
-    the stream.
+    There is no watermark: a late row still lands in its hour, and state is kept
+    for every hour.  Keeping the event id in the key lets the distinct count be
+    exact without a distinct aggregate in the stream.
     """
-    if allowed_lateness:
-        events = events.withWatermark("_synced", allowed_lateness)
     w = F.window("_synced", width)
     return (events.where(F.col("campaign_id").isNotNull())
             .groupBy("campaign_id", w.alias("w"), "event_id")
@@ -237,7 +231,7 @@ def _micros(ts) -> int | None:
     return int(pd.Timestamp(ts).value // 1000)
 
 
-def run_status_state_fn(timeout_minutes: int = 10, timeout_conf: str = GroupStateTimeout.NoTimeout):
+def run_status_state_fn(timeout_minutes: int = 10):
     """State per run: its start and campaign, its earliest terminal record, and the
     (time, status) observations inside the current ten-minute window.
 
@@ -249,11 +243,6 @@ def run_status_state_fn(timeout_minutes: int = 10, timeout_conf: str = GroupStat
 
     def fn(key, batches, state: GroupState):
         (run_id,) = key
-        if state.hasTimedOut:
-            # The watermark passed the deadline: the state row already holds the
-            # final answer, which was emitted when it last changed.
-            state.remove()
-            return
         if state.exists:
             start, campaign, terminal_js, window_js = state.get
             terminal = json.loads(terminal_js) if terminal_js else None
@@ -281,8 +270,6 @@ def run_status_state_fn(timeout_minutes: int = 10, timeout_conf: str = GroupStat
         window = sorted({w for w in window if w[0] <= deadline})
         state.update((start, campaign, json.dumps(terminal) if terminal else None,
                       json.dumps(window)))
-        if timeout_conf == GroupStateTimeout.EventTimeTimeout:
-            state.setTimeoutTimestamp(deadline // 1000 + 1)
         if terminal is not None and terminal[0] <= deadline:
             row = dict(sync_run_id=run_id, campaign_id=campaign, outcome=terminal[1],
                        decided_at=pd.Timestamp(terminal[0], unit="us", tz="UTC"),
@@ -308,22 +295,12 @@ def _order(cand):
                  for i, v in enumerate(cand))
 
 
-def run_status_updates(runs: DataFrame, timeout_minutes: int = 10,
-                       allowed_lateness: str | None = None) -> DataFrame:
-    """Running status per publish run.
-
-    Without ``allowed_lateness`` every row counts however late it arrives, and
-    each run keeps one small state row.  With it (for example ``"1 hour"``), a
-    watermark on ``observed_at`` lets a run's state expire once the watermark
-    passes its deadline; rows later than the allowed lateness are then ignored.
-    """
-    conf = GroupStateTimeout.NoTimeout
-    if allowed_lateness:
-        runs = runs.withWatermark("observed_at", allowed_lateness)
-        conf = GroupStateTimeout.EventTimeTimeout
+def run_status_updates(runs: DataFrame, timeout_minutes: int = 10) -> DataFrame:
+    """Running status per publish run.  Every row counts however late it arrives, and each run
+    keeps one small state row."""
     return (runs.groupBy("sync_run_id")
-            .applyInPandasWithState(run_status_state_fn(timeout_minutes, conf), RUN_OUTPUT,
-                                    RUN_STATE, "update", conf))
+            .applyInPandasWithState(run_status_state_fn(timeout_minutes), RUN_OUTPUT,
+                                    RUN_STATE, "update", GroupStateTimeout.NoTimeout))
 
 
 def run_status_result(log: UpdateLog) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from sendready.operators.ranking import global_row_number, uniform
 from sendready.plans import manifest, repair
-from sendready.sources.generate import (as_replicated, gen_audience, gen_events,
-                                        gen_subscribers)
+from sendready.sources.generate import as_replicated, gen_events, gen_subscribers, rehearsal_audience
 
 
 @pytest.fixture(scope="module")
 def small_world(spark):
     subs = gen_subscribers(spark, 10_000, partitions=3).cache()
     events = gen_events(spark, 15_000, 10_000, partitions=2)
-    audience = gen_audience(subs, 2_000, 80, 50).cache()
+    audience = (rehearsal_audience(as_replicated(subs), 2_000, 80, 50)
+                .withColumn("campaign_id", F.lit("REHEARSAL")).cache())
     return subs, events, audience
 
 
@@ -54,11 +54,11 @@ def test_event_type_shares(spark):
 
 
 def test_impossible_sizes_are_rejected(spark, small_world):
-    subs = small_world[0]
+    subs = as_replicated(small_world[0])
     with pytest.raises(ValueError):
-        gen_audience(subs, 100, 60, 50)
+        rehearsal_audience(subs, 100, 60, 50)
     with pytest.raises(ValueError):
-        gen_audience(subs, 5_000, 10, 4_000)
+        rehearsal_audience(subs, 5_000, 10, 4_000)
 
 
 def test_global_row_number_is_a_permutation(spark):

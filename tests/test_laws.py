@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sql_expect import assert_same
 from sendready import jobs
 from sendready.functions import DEFAULT_AS_OF
+from sendready.operators import gate
 from sendready.operators.audience import live_rows
 from sendready.plans import decisions, exports, publish, repair, validate
 from sendready.sources.tables import DataSet
@@ -125,13 +126,11 @@ def test_preflight_run_laws(spark, odd, tmp_path):
             assert r.campaign_id in approved and (r.verdict == "PASS" or r.landed)
         if r.verdict == "FAIL":
             assert r.held and r.status == "HOLD" or r.campaign_id in approved
-        if r.resynced:
-            # A re-sync restores freshness. Parity can still fail: the export may carry
-            # lines the warehouse never holds (bad dates, a row id on several lines).
-            assert "stale" not in r.findings and "never synced" not in r.findings
-    # Holds were appended to the send-flag log before the final decisions.
+    # Failing campaigns were put on hold first; the later decision is what the gate answers.
     log = spark.read.parquet(str(tmp_path / "run" / "send_flags"))
-    assert log.count() == len(rows) + sum(1 for r in rows if r.held)
+    assert log.count() == len(rows) + sum(1 for r in rows if r.initial_verdict == "FAIL")
+    answers = {r.campaign_id: r.status for r in gate.current_gate(log).collect()}
+    assert answers == {r.campaign_id: r.status for r in rows}
 
 
 def test_readiness_board_covers_the_next_two_weeks(spark, odd):

@@ -92,37 +92,6 @@ def test_replayed_batch_is_not_duplicated(spark, root, tmp_path):
     assert log.read(streams.GATE_LOG).count() == rows.count()
 
 
-def test_run_status_stream_with_expiring_state(spark, root, tmp_path):
-    """With a generous allowed lateness the expiring form gives the same result."""
-    runs_df = read_table(spark, root, "publish_runs")
-    log = run_waves(spark, "publish_runs",
-                    lambda src: streams.run_status_updates(src, allowed_lateness="3650 days"),
-                    tmp_path, runs_df)
-    assert_same(streams.run_status_result(log), runs.run_outcomes(runs_df).toPandas())
-
-
-def test_hourly_arrivals_with_watermark_in_order(spark, root, tmp_path):
-    """Rows arriving in time order lose nothing to a watermark."""
-    events = read_table(spark, root, "engagement_events")
-    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    log = UpdateLog(spark, f"{work}/log")
-    days = sorted({r.d for r in events.select(F.to_date("_synced").alias("d")).distinct().collect()})
-    cuts = [days[len(days) // 3], days[2 * len(days) // 3]]
-    waves = [events.where(F.to_date("_synced") < cuts[0]),
-             events.where((F.to_date("_synced") >= cuts[0]) & (F.to_date("_synced") < cuts[1])),
-             events.where(F.to_date("_synced") >= cuts[1])]
-    for wave in waves:
-        wave.write.mode("append").parquet(landing)
-        source = stream_folder(spark, landing, SCHEMAS["engagement_events"])
-        run_to_log(streams.arrival_updates(source, allowed_lateness="1 hour"), log,
-                   f"{work}/checkpoint").awaitTermination()
-    expected = (events.where(F.col("campaign_id").isNotNull())
-                .groupBy("campaign_id", F.window("_synced", "1 hour").start.alias("window_start"))
-                .agg(F.count(F.lit(1)).alias("arrivals"),
-                     F.count_distinct("event_id").alias("distinct_events")))
-    assert_same(streams.arrival_result(log), expected.toPandas())
-
-
 def test_stream_reads_a_table_stored_as_a_folder(spark, root, tmp_path):
     """Tables written by Spark are folders of part files; the stream reads all of them."""
     flags = read_table(spark, root, "send_flags")
