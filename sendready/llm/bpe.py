@@ -27,6 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SAFE_CUT = re.compile(r"(?<=[A-Za-z,.]) (?=[A-Za-z])")
 WINDOW_STEPS = 4  # a hash covers 2**4 characters
 CHUNK_BITS = 10  # chunks have about 2**10 characters
+ROWS_AT_ONCE = 500
 CACHED_CHARS = 8_000_000  # characters of chunks that a worker keeps tokens for
 
 
@@ -70,18 +71,18 @@ class ChunkEncoder:
         import tiktoken
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokenizer = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, np.ndarray] = {}
         self.chars = 0
 
-    def _tokens(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, allowed_special="all")
+    def _tokens(self, piece: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(piece, allowed_special="all"), dtype=np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; special tokens written out in it count as such."""
-        out: list[int] = []
+        out = []
         for piece, shared in split_for_reuse(text):
             if not shared:
-                out += self._tokens(piece)
+                out.append(self._tokens(piece))
                 continue
             tokens = self.known.get(piece)
             if tokens is None:
@@ -89,14 +90,16 @@ class ChunkEncoder:
                     self.known, self.chars = {}, 0
                 tokens = self.known[piece] = self._tokens(piece)
                 self.chars += len(piece)
-            out += tokens
-        return np.array(out, dtype=np.int32)
+            out.append(tokens)
+        return np.concatenate(out)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist())
 
 
 def _shipped(spark: SparkSession, ranks_file: str):
+    # Texts and their tokens are large rows: fewer of them at once keep a worker's memory small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     with open(ranks_file, "rb") as f:
         return spark.sparkContext.broadcast(f.read())
 
