@@ -447,6 +447,21 @@ def gate_decisions(spark: SparkSession, root: str, flag_log: str | None = None,
     return decided.read()
 
 
+def campaign_action_plan(spark: SparkSession, root: str, work: str | None = None,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Validate every campaign, hold the failing ones at once in the send-flag log under ``work``,
+    then list the steps each still needs and whether they are approved."""
+    ds = DataSet(spark, root)
+    work = work or run_dir(spark, "action_plan")
+    verdicts = VersionedTable(spark, f"{work}/verdicts")
+    verdicts.write(validate.validate_campaign_audiences(
+        ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of))
+    (verdicts.read().where("verdict = 'FAIL'")
+     .select("campaign_id", F.lit("HOLD").alias("status"), "reason", ts_lit(as_of).alias("updated_at"))
+     .write.mode("append").parquet(f"{work}/send_flags"))
+    return decisions.action_plan(verdicts.read(), ds.send_approvals, as_of)
+
+
 def check_field_contract(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the declared field rules per table and field."""
     ds = DataSet(spark, root)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendready.functions import DEFAULT_AS_OF, ts_lit
@@ -49,6 +49,29 @@ def gate_decisions(verdicts: DataFrame, landings: DataFrame, approvals: DataFram
                     facts.alias("reason"), ts_lit(as_of).alias("updated_at"))
 
 
+def action_plan(verdicts: DataFrame, approvals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                hours: int = APPROVAL_HOURS) -> DataFrame:
+    """The steps each campaign still needs, in order, and which of them may run.
+
+    A hold needs no approval; any other step needs one given in (as_of - hours, as_of], and
+    waits for every earlier step of its campaign.
+    """
+    t = ts_lit(as_of)
+    defects = F.col("duplicate_rows") + F.col("missing_emails") + F.col("unsubscribed_members") > 0
+    needed = F.array_compact(F.array(
+        F.when(F.col("verdict") == "FAIL", "hold"), F.when(~F.col("fresh") | ~F.col("parity"), "sync"),
+        F.when(defects, "repair"), F.when(defects, "publish"), F.lit("release")))
+    recent = (F.col("approved_at") > t - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0))) & (F.col("approved_at") <= t)
+    approved = (approvals.where(recent & (F.lower("action") != "hold"))
+                .groupBy("campaign_id", F.lower("action").alias("action")).agg(F.max("approved_at").alias("approved_at")))
+    so_far = Window.partitionBy("campaign_id").orderBy("step")
+    allowed = (F.col("action") == "hold") | F.col("approved_at").isNotNull()
+    return (verdicts.select("campaign_id", F.posexplode(needed).alias("step", "action"))
+            .join(approved, ["campaign_id", "action"], "left")
+            .select("campaign_id", (F.col("step") + 1).alias("step"), "action", "approved_at",
+                    F.bool_and(allowed).over(so_far).alias("may_run")))
+
+
 def readiness_board(campaigns: DataFrame, verdicts: DataFrame, gate: DataFrame,
                     outcomes: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     horizon_days: int = 14) -> DataFrame:
@@ -102,3 +125,30 @@ FROM j
 #: Expected-result SQL (DuckDB) for the decisions after a complete publish: a campaign
 #: has a verified landing exactly when its repaired audience has rows.
 GATE_DECISIONS_SQL = _gate_decisions_sql()
+
+
+def _action_plan_sql() -> str:
+    from sendready.plans.validate import VALIDATION_SQL
+    defects = "duplicate_rows + missing_emails + unsubscribed_members > 0"
+    return f"""
+WITH v AS ({VALIDATION_SQL}),
+needed AS (
+  SELECT campaign_id, 1 AS place, 'hold' AS action FROM v WHERE verdict = 'FAIL'
+  UNION ALL SELECT campaign_id, 2, 'sync' FROM v WHERE NOT (fresh AND parity)
+  UNION ALL SELECT campaign_id, 3, 'repair' FROM v WHERE {defects}
+  UNION ALL SELECT campaign_id, 4, 'publish' FROM v WHERE {defects}
+  UNION ALL SELECT campaign_id, 5, 'release' FROM v),
+dated AS (
+  SELECT n.*, (SELECT max(a.approved_at) FROM send_approvals a
+               WHERE a.campaign_id = n.campaign_id AND lower(a.action) = n.action AND n.action <> 'hold'
+                 AND a.approved_at > TIMESTAMPTZ '2026-06-10 12:00:00+00' - INTERVAL 24 HOUR
+                 AND a.approved_at <= TIMESTAMPTZ '2026-06-10 12:00:00+00') AS approved_at
+  FROM needed n)
+SELECT campaign_id, row_number() OVER w AS step, action, approved_at,
+       bool_and(action = 'hold' OR approved_at IS NOT NULL) OVER w AS may_run
+FROM dated WINDOW w AS (PARTITION BY campaign_id ORDER BY place)
+"""
+
+
+#: Expected-result SQL (DuckDB) for the steps that campaigns need.
+ACTION_PLAN_SQL = _action_plan_sql()
