@@ -273,7 +273,9 @@ def load_audience_snapshot(spark: SparkSession, root: str, target: str | None =
     target = target or run_dir(spark, "replicated_audience")
     raw = DataSet(spark, root).audience_export
     latest = raw.join(latest_exports(raw), ["campaign_id", "exported_at"], "left_semi")
-    VersionedTable(spark, f"{target}/quarantine").write(exports.quarantined_lines(latest))
+    # Lines without a row id load here, so only those with a bad date are left out.
+    VersionedTable(spark, f"{target}/quarantine").write(
+        exports.quarantined_lines(latest).where(F.col("reason") == "bad_date"))
     table = VersionedTable(spark, f"{target}/table")
     table.write(exports.snapshot_load(raw, as_of), schema=SCHEMAS["campaign_audience"])
     loaded = table.read()
@@ -432,13 +434,14 @@ def verify_landing(spark: SparkSession, root: str, destination: str | None = Non
 
 
 def gate_decisions(spark: SparkSession, root: str, flag_log: str | None = None,
-                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                   as_of: dt.datetime = DEFAULT_AS_OF, destination: str | None = None) -> DataFrame:
     """HOLD/RELEASE per campaign from verdict, verified landing and approvals; appended to the
-    send-flag log (``flag_log``, by default a fresh folder in the shared area)."""
+    send-flag log (``flag_log``, by default a fresh folder in the shared area).  What landed is
+    read from ``destination``; without one the repaired audience is published to a fresh one."""
     ds = DataSet(spark, root)
     verdicts = validate.validate_campaign_audiences(
         ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, as_of)
-    landings = verify_landing(spark, root, as_of=as_of)
+    landings = verify_landing(spark, root, destination, as_of)
     rows = decisions.gate_decisions(verdicts, landings, ds.send_approvals, as_of)
     decided = VersionedTable(spark, run_dir(spark, "gate_decisions"))
     decided.write(rows)

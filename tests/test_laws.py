@@ -141,3 +141,13 @@ def test_readiness_board_covers_the_next_two_weeks(spark, odd):
                  .where(F.col("scheduled_at").between(F.lit(start), F.lit(end))).count())
     assert board.count() == scheduled
     assert board.where(F.col("verdict").isNull()).count() == 0
+
+
+def test_gate_holds_when_the_destination_was_tampered_with(spark, small, tmp_path):
+    dest = str(tmp_path / "dest")
+    jobs.publish_repaired_audience(spark, small, dest)
+    table = VersionedTable(spark, dest)
+    table.write(table.read(publish.MIRROR_SCHEMA).withColumn("email", F.lit("changed@example.com")))
+    rows = jobs.gate_decisions(spark, small, str(tmp_path / "flags"), destination=dest)
+    assert rows.where(F.col("reason").contains("repaired audience verified")).count() == 0
+    assert rows.where(F.col("reason").contains("verdict FAIL") & (F.col("status") == "RELEASE")).count() == 0
