@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendready.llm import (bpe, byte_repeats, line_dedup, mixing, nearest, secret_scan, simhash, toxicity, url_rules,
-                           winnowing)
+from sendready.llm import (bpe, byte_repeats, line_dedup, mixing, nearest, secret_scan, simhash, telling_terms, toxicity,
+                           url_rules, winnowing)
 from sendready.llm.words import text_or_empty, word_count
 from sendready.session import run_dir
 
@@ -34,17 +34,23 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page by its URL.  Pages whose labels say low quality or toxic teach
-    the mined rules what to block."""
-    pages, labels = read(spark, sf_dir, "pages").select("page_id", "url"), read(spark, sf_dir, "labels")
-    labelled = (pages.join(labels.select(F.col("doc_id").alias("page_id"), "quality", "toxic"), "page_id")
-                .select("url", F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("block")))
-    return url_rules.judge_urls(pages, labelled, URL_RULES)
-
-
-def held_out(doc_id: Column) -> Column:
-    """A fifth of the documents, by a checksum of their id, that no model learns from."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+    """Allow or block every page by its URL.  The labelled documents teach which texts are of low
+    quality or toxic; pages that show such text teach the mined rules what to block, and a fifth
+    of the URLs checks them."""
+    pages, labels = read(spark, sf_dir, "pages"), read(spark, sf_dir, "labels")
+    bad = F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False))
+    # A merge join at every size: labels grow with the documents and do not fit each worker for ever.
+    taught = labels.where(~held_out(F.col("doc_id"))).select("doc_id", bad.alias("label")).hint("merge")
+    known = read(spark, sf_dir, "documents").select("doc_id", "text").join(taught, "doc_id").select("text", "label")
+    shown = pages.select("url", telling_terms.html_text(F.col("html")).alias("text"))
+    labelled = telling_terms.carry_label(shown, known).withColumnRenamed("label", "block").checkpoint()
+    checks = held_out(F.col("url"))
+    return url_rules.judge_urls(pages.select("page_id", "url"), labelled.where(~checks), URL_RULES, labelled.where(checks))
+
+
+def held_out(key: Column) -> Column:
+    """A fifth of the documents or URLs, by a checksum of their key, that no model learns from."""
+    return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:

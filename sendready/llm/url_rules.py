@@ -76,19 +76,40 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
             .select("tokens", "anchor", "confidence", "support"))
 
 
+def rules_that_hold(rules: DataFrame, labelled: DataFrame, min_confidence: float = 0.6,
+                    min_deviations: float = 3) -> DataFrame:
+    """The mined rules that also hold on labelled URLs (url, block) they were not mined from:
+    with ``min_confidence`` there, and so many standard deviations above the share of blocked
+    URLs that chance does not explain it."""
+    labelled = labelled.where(F.col("url").isNotNull())
+    share = labelled.agg(F.avg(F.col("block").cast("int"))).first()[0] or 0.0
+    n, blocked = F.col("n"), F.col("blocked")
+    held = (firing_rules(labelled, rules).groupBy("tokens").agg(F.count(F.lit(1)).alias("n"), F.count_if("block").alias("blocked"))
+            .where((blocked >= min_confidence * n) & (blocked - n * share > min_deviations * F.sqrt(n * (share * (1 - share))))))
+    return rules.join(held.select("tokens"), "tokens", "left_semi")
+
+
+def firing_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` with each rule that fires on its ``url``."""
+    tokens = urls.withColumn("have", url_tokens(F.col("url"))).select("*", F.explode("have").alias("anchor"))
+    return tokens.join(rules, "anchor").where(F.size(F.array_except("tokens", "have")) == 0)
+
+
 def blocked_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct ``url`` values on which a mined rule fires, with the best ``confidence``."""
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    tokens = distinct.withColumn("have", url_tokens(F.col("url"))).select("*", F.explode("have").alias("anchor"))
-    return (tokens.join(rules, "anchor").where(F.size(F.array_except("tokens", "have")) == 0)
-            .groupBy("url").agg(F.max("confidence").alias("confidence")))
+    return firing_rules(distinct, rules).groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
-def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], held_out: DataFrame | None = None) -> DataFrame:
     """Per row of (page_id, url): page_id, host, path, rule, verdict and, where a mined rule
     decides, its ``confidence``.  A listed rule outranks mined ones; without either the URL is
-    allowed.  Missing URLs and URLs without ``://`` have empty parts."""
-    fired = blocked_urls(pages, mine_rules(labelled).checkpoint())
+    allowed.  Missing URLs and URLs without ``://`` have empty parts.  Mined rules that do not
+    hold on the ``held_out`` labelled URLs, where given, are left out."""
+    mined_rules = mine_rules(labelled).checkpoint()
+    if held_out is not None:
+        mined_rules = rules_that_hold(mined_rules, held_out).checkpoint()
+    fired = blocked_urls(pages, mined_rules)
     host, path = F.col("host"), F.col("path")
     rule, verdict = listed_rule(host, path, rules)
     mined = F.when(F.col("confidence").isNotNull(), F.lit("block")).otherwise(F.lit("allow"))

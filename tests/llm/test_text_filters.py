@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sendready.llm import mixing, secret_scan, toxicity, url_rules
+from sendready.llm import jobs, mixing, secret_scan, toxicity, url_rules
 
 DOCS = "doc_id long, text string, source string"
 
@@ -70,6 +70,31 @@ def test_urls_follow_listed_rules_then_mined_ones(spark):
     assert nothing.count() == 10 and {r.verdict for r in nothing.where("rule is null").collect()} == {"allow"}
 
 
+def test_url_rules_learn_from_what_pages_show(spark, tmp_path):
+    """Labels belong to documents; the pages of the same numbers have other texts."""
+    rng = random.Random(5)
+
+    def text(bad: bool) -> str:  # made-up words and a made-up insult
+        words = ["".join(rng.choices("abdeilmnorst", k=3)) for _ in range(30)]
+        return " ".join([*words, "zzfoul"] if bad else words)
+    spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(800)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    pages = [(i, f"http://{'pills' if i % 7 == 0 else 'news'}.test/{i}", f"<p class='zzfoul'>{text(i % 7 == 0)}</p>") for i in range(800)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = jobs.judge_urls(spark, str(tmp_path)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(0, 800, 7)) and len(got) == 800
+
+
+def test_mined_url_rules_must_hold_on_other_urls(spark):
+    mined = spark.createDataFrame([(f"http://{h}.test/{i}", h != "good") for h in ("bad", "luck", "good", "fine") for i in range(9)
+                                   if h != "fine"] + [(f"http://fine.test/{i}", False) for i in range(30)], "url string, block boolean")
+    others = spark.createDataFrame([(f"http://{h}.test/{i}", h == "bad") for h in ("bad", "luck", "good") for i in range(10, 30)],
+                                   "url string, block boolean")
+    pages = spark.createDataFrame([(1, "http://bad.test/x"), (2, "http://luck.test/x")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, mined, {}, others).collect()} == {1: "block", 2: "allow"}
+
+
 def test_toxicity_learns_insults_and_ignores_length(spark):
     rng = random.Random(1)
 
