@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from sendready.llm.components import connected_components
 from sendready.llm.grouping import whole_groups
+from sendready.llm.row_keys import with_row_keys
 from sendready.llm.words import text_or_empty
 
 BITS = 64
@@ -160,7 +161,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits:
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` without those that have a near-duplicate of smaller doc_id in their
-    group; all columns stay.  Rows that share a doc_id stand or fall together."""
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("_extra"), "left_anti")
+    group; all columns stay.  Every row is judged on its own: one with a doc_id is kept before
+    those without, and rows that share a doc_id are ordered by a hash of their text."""
+    keyed = with_row_keys(docs)
+    key = F.struct(F.col("_row.doc_id").isNull().alias("no_id"), F.col("_row").alias("row"))
+    groups = near_duplicate_groups(keyed.select(key.alias("doc_id"), "text"), words_per_shingle, max_bits)
+    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.row").alias("_extra"))
+    return keyed.join(extra, F.col("_row") == F.col("_extra"), "left_anti").drop("_row")
