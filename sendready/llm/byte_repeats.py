@@ -8,7 +8,8 @@ their new order by it, and brings the lengths of the prefixes that neighbours sh
 Neighbours that share LENGTH bytes from a column on repeat each other there.
 
 Spark groups the texts by anchor, so the collection is never in one place; bytes are compared,
-not only hashes.
+not only hashes.  Anchors with very many places are not grouped: the strings that hold them are
+counted by a hash of 128 bits, equal strings side by side as one row, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ LENGTH, ANCHOR = 400, 128
 BEFORE = LENGTH - ANCHOR  # bytes that a string can have before its anchor
 COLUMNS = BEFORE + LENGTH
 OUTSIDE = 255  # a byte that no UTF-8 text holds
+#: Anchors with more places are not laid side by side, which takes COLUMNS bytes a place, several times.
+MANY_PLACES = 20_000
+ROWS_AT_ONCE = 200_000
 
 
 def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +108,54 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_key": rows["text_key"].to_numpy()[row], "start": base + start, "end": base + end})
 
 
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring pieces from the hashes of both."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + (b ^ (b >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def string_hashes(data: bytes, seed: int) -> np.ndarray:
+    """Hash of the LENGTH-byte string at every offset of a text that is long enough."""
+    value, size, at, whole = np.frombuffer(data, dtype=np.uint8).astype(np.uint64) + np.uint64(seed), 1, 0, None
+    n = len(data) - LENGTH + 1
+    while size <= LENGTH:  # pieces of 1, 2, 4, ... bytes; those that add up to LENGTH are put together
+        if LENGTH & size:
+            piece = value[at:at + n]
+            whole, at = piece if whole is None else _mix(whole, piece), at + size
+        value, size = _mix(value[:-size], value[size:]), 2 * size
+    return whole.view(np.int64)
+
+
+def strings_around(data: bytes, places: np.ndarray) -> pd.DataFrame:
+    """The LENGTH-byte strings that hold an anchor at one of ``places``: hash (h1, h2), the
+    stretch from ``start`` to ``end`` that equal strings at neighbouring offsets cover, and how
+    many they are (n)."""
+    edges = np.zeros(len(data) + 2, np.int64)
+    last = len(data) - LENGTH
+    np.add.at(edges, np.maximum(places - BEFORE, 0), 1)
+    np.add.at(edges, np.minimum(places, last) + 1, -1)
+    starts = np.flatnonzero(np.cumsum(edges) > 0)
+    h1, h2 = string_hashes(data, 1)[starts], string_hashes(data, 1 << 40)[starts]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])]))
+    n = np.diff(np.append(new, len(starts)))
+    return pd.DataFrame({"h1": h1[new], "h2": h2[new], "start": starts[new], "end": starts[new] + n - 1 + LENGTH, "n": n})
+
+
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Strings around the anchors with many places, for every text."""
+    held, rows = [], 0
+    for batch in batches:
+        for key, data, copies, at in zip(batch["text_key"], batch["data"], batch["copies"], batch["at"]):
+            found = strings_around(data, np.array([x["place"] for x in at if x["many"]], dtype=np.int64))
+            held.append(found.assign(n=found["n"] * copies, text_key=key))
+            rows += len(found)
+            if rows > ROWS_AT_ONCE:
+                yield pd.concat(held)
+                held, rows = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[dict], bytes]:
     """Merged spans, and the data without them."""
     spans: list[list[int]] = []
@@ -119,7 +171,7 @@ def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[dict],
     return [{"start": a, "end": b} for a, b in spans], b"".join([*kept, data[at:]])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, many_places: int = MANY_PLACES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``copies`` (rows with this very text), ``spans`` (start and end
     offsets of removed bytes) and ``kept`` (the remaining bytes) for every row of (doc_id, text).
 
@@ -136,7 +188,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [(a, key, p, copies, _lay_out(data, p)) for key, data, copies, at in zip(
-                batch["text_key"], batch["data"], batch["copies"], batch["at"]) for a, p in ((x["anchor"], x["place"]) for x in at)]
+                batch["text_key"], batch["data"], batch["copies"], batch["at"]) for a, p in ((x["anchor"], x["place"]) for x in at if not x["many"])]
             yield pd.DataFrame(out, columns=["anchor", "text_key", "place", "copies", "bytes"])
 
     rows = docs.select("doc_id", text_or_empty(F.col("text")).cast("binary").alias("data")).select(
@@ -145,15 +197,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = (rows.where(F.octet_length("data") >= LENGTH).select("text_key", anchors("data").alias("a"))
              .select("text_key", "a.hashes", "a.places").checkpoint())
     several = (found.select(F.explode("hashes").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1).select("anchor"))
+               .where(F.col("n") > 1).select("anchor", (F.col("n") > many_places).alias("many")).checkpoint())
     places = found.select("text_key", F.explode(F.arrays_zip(F.col("hashes").alias("anchor"), F.col("places").alias("place"))).alias("a"))
     wanted = (places.select("text_key", "a.anchor", "a.place").join(several, "anchor")
-              .groupBy("text_key").agg(F.collect_set(F.struct("anchor", "place")).alias("at")))
-    spans = (texts.join(wanted, "text_key").select("text_key", "data", "copies", "at")
-             .mapInPandas(lay_out, "anchor long, text_key binary, place int, copies long, bytes binary")
+              .groupBy("text_key").agg(F.collect_set(F.struct("anchor", "place", "many")).alias("at")))
+    around = texts.join(wanted, "text_key").select("text_key", "data", "copies", "at")
+    spans = (around.mapInPandas(lay_out, "anchor long, text_key binary, place int, copies long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInPandas(_repeats, "text_key binary, start int, end int")
-             .groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+             .mapInPandas(_repeats, "text_key binary, start int, end int"))
+    if not several.where("many").isEmpty():
+        strings = (around.where(F.exists("at", lambda x: x["many"]))
+                   .mapInPandas(_strings, "h1 long, h2 long, start int, end int, n long, text_key binary"))
+        repeated = strings.groupBy("h1", "h2").agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("h1", "h2")
+        spans = spans.union(strings.join(repeated, ["h1", "h2"], "left_semi").select("text_key", "start", "end"))
+    spans = spans.groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<int>")
     return (rows.select("doc_id", "text_key").join(texts, "text_key").join(spans, "text_key", "left")
             .select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "copies",
