@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendready.llm import (bpe, byte_repeats, line_dedup, mixing, nearest, secret_scan, simhash, telling_terms, toxicity,
-                           url_rules, winnowing)
+                           tree_bpe, url_rules, whitening, winnowing)
+from sendready.llm.whole_vectors import whole_vectors
 from sendready.llm.words import text_or_empty, word_count
 from sendready.session import run_dir
 
 #: Rules kept by hand: domain and path prefix, with the verdict.
-URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow",
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
@@ -130,3 +131,16 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicate_groups(read(spark, sf_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encode_by_halves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count and digests of every document's tokens and of the bytes they stand for."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = tree_bpe.encode_texts(read(spark, sf_dir, "documents"), ranks)
+    return coded.select("doc_id", tree_bpe.token_count(F.col("tokens")).alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four most telling whitened components of every vector."""
+    return whitening.whiten_vectors(whole_vectors(read(spark, sf_dir, "embeddings")), n_components=4)

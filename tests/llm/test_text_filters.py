@@ -60,12 +60,12 @@ def test_urls_follow_listed_rules_then_mined_ones(spark):
                                      + [(f"http://w{i}.site.net/buy/{i}", False) for i in range(8)]
                                      + [(f"http://w{i}.pills.com/read/{i}", False) for i in range(9)] + [(None, True)],
                                      "url string, block boolean")
-    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow"}
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
     got = {r.page_id: r for r in url_rules.judge_urls(pages, labelled, rules).collect()}
     assert [(got[i].host, got[i].path) for i in range(6)] == [
         ("sub.example.org", "/es/1"), ("example.org", "/en/12"), ("", ""), ("", ""), ("b:", "//c/d"), ("org", "")]
     assert [got[i].rule for i in range(9)] == ["example.org/es/", "example.org/en/1", *[None] * 7]
-    assert [got[i].verdict for i in range(9)] == ["block", "allow", *["allow"] * 5, "block", "allow"]
+    assert [got[i].verdict for i in range(9)] == ["block", "block", *["allow"] * 5, "block", "allow"]
     nothing = url_rules.judge_urls(pages, labelled.limit(0), rules)
     assert nothing.count() == 10 and {r.verdict for r in nothing.where("rule is null").collect()} == {"allow"}
 
