@@ -82,14 +82,20 @@ def _matrix(x: pd.Series) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``measure`` over all vectors.  Each partition adds up its own, so what is shuffled
-    and returned is as large as one measure, however many vectors there are."""
+    """Sum of ``measure`` over all vectors.  Each partition adds up its own to one row; few tasks,
+    then one, put those together, so what returns is as large as one measure."""
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(measure(_matrix(b["x"])).ravel() for b in batches if len(b))
+        yield from together(pd.DataFrame({"total": [measure(_matrix(b["x"])).ravel()]}) for b in batches if len(b))
+
+    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(t for b in batches for t in b["total"])
         if np.ndim(total):
-            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
-    parts = vectors.mapInPandas(partial, f"place int, value {kind}")
-    return parts.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toPandas()["value"].to_numpy()
+            yield pd.DataFrame({"total": [total]})
+    schema = f"total array<{kind}>"
+    totals = vectors.mapInPandas(partial, schema)
+    for tasks in (32, 1):
+        totals = totals.repartition(tasks).mapInPandas(together, schema)
+    return np.array(totals.first()["total"])
 
 
 def _whiten(x: np.ndarray, mean: np.ndarray, components: np.ndarray, variances: np.ndarray) -> np.ndarray:
