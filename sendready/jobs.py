@@ -22,6 +22,7 @@ from sendready.operators.schema import conform
 from sendready.operators import gate, runs, sync_log
 from sendready.plans import (audience_checks, contracts, decisions, engagement, exports, manifest,
                              preflight, publish, repair, subscribers, validate)
+from sendready.plans.audience_copy import AudienceCopy
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
 from sendready.sources.exports import data_lines, latest_exports
@@ -310,6 +311,19 @@ def sync_audience_snapshot_live(spark: SparkSession, root: str, target: str | No
     return table.read()
 
 
+def maintain_audience_copy(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply every new export to the audience copy kept in ``work``, oldest first; what changed, per run.
+
+    Calling again with the same folder continues from what is there; exports that were applied
+    already change nothing."""
+    ds = DataSet(spark, root)
+    copy = AudienceCopy(spark, work or run_dir(spark, "audience_copy"))
+    if copy.runs().isEmpty():
+        copy.start(ds.campaign_audience)
+    copy.apply_exports(ds.audience_export)
+    return copy.runs().where(F.col("exported_at").isNotNull()).drop("attempt")
+
+
 def audience_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of each campaign's source audience across its exports."""
     return exports.export_history(DataSet(spark, root).audience_export)

@@ -11,7 +11,7 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendready.functions import ts_lit
@@ -46,32 +46,37 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str] | None, order_by
     return without_keys(target, latest, keys).unionByName(latest)
 
 
+def side_by_side(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key of either table: the keys, and ``old`` and ``new`` with the other columns of
+    its row there, NULL where it has none.  Each table holds a key once; a missing key value
+    equals a missing one.  Both tables are shuffled once and not joined."""
+    def packed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name))
+    both = packed(old, "old").unionByName(packed(new, "new"), allowMissingColumns=True)
+    return both.groupBy(*keys).agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
+
+
 def apply_snapshot_to_history(history: DataFrame | None, snapshot: DataFrame, keys: list[str],
                               values: list[str], as_of: dt.datetime) -> DataFrame:
     """Apply one complete snapshot to a type-2 history (``valid_from``, ``valid_to``, ``is_current``).
 
     A new key, or a key whose values differ from its open version (NULL equals
-    NULL), opens a version at ``as_of``; the replaced version, and open versions
+    NULL, in keys too), opens a version at ``as_of``; the replaced version, and open versions
     of keys missing from the snapshot, close at ``as_of``.  Applying the same
     snapshot again changes nothing.
     """
-    t = ts_lit(as_of)
+    t, never = ts_lit(as_of), F.lit(None).cast("timestamp")
     snap = snapshot.select(*keys, *values)
     if history is None:
-        return snap.select(*keys, *values, t.alias("valid_from"),
-                           F.lit(None).cast("timestamp").alias("valid_to"),
-                           F.lit(True).alias("is_current"))
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    cur = current.select(*keys, F.struct(*values).alias("_old"))
-    new = snap.select(*keys, F.struct(*values).alias("_new"))
-    j = cur.join(new, keys, "full_outer")
-    same = F.col("_old").isNotNull() & F.col("_new").isNotNull() & F.col("_old").eqNullSafe(F.col("_new"))
-    keep = current.join(j.where(same).select(*keys), keys, "left_semi")
-    ended = (current.join(j.where(~same & F.col("_old").isNotNull()).select(*keys), keys, "left_semi")
-             .withColumns({"valid_to": t, "is_current": F.lit(False)}))
-    opened = (j.where(~same & F.col("_new").isNotNull())
-              .select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values])
-              .withColumns({"valid_from": t, "valid_to": F.lit(None).cast("timestamp"),
-                            "is_current": F.lit(True)}))
-    return closed.unionByName(keep).unionByName(ended).unionByName(opened.select(*closed.columns))
+        return snap.select("*", t.alias("valid_from"), never.alias("valid_to"), F.lit(True).alias("is_current"))
+
+    def version(of: str, start: Column, end: Column) -> Column:
+        return F.struct(*[F.col(f"{of}.{v}").alias(v) for v in values], start.alias("valid_from"),
+                        end.alias("valid_to"), end.isNull().alias("is_current"))
+    opened = history.where("is_current").select(*keys, *values, "valid_from")
+    same = F.coalesce(F.struct(*[F.col(f"old.{v}") for v in values]) == F.col("new"), F.lit(False))
+    versions = F.array_compact(F.array(
+        F.when(F.col("old").isNotNull(), version("old", F.col("old.valid_from"), F.when(~same, t))),
+        F.when(F.col("new").isNotNull() & ~same, version("new", t, never))))
+    now = side_by_side(opened, snap, keys).select(*keys, F.inline(versions))
+    return history.where(~F.col("is_current")).unionByName(now.select(*history.columns))

@@ -56,15 +56,16 @@ def loadable(lines: DataFrame, require_row_id: bool = False) -> DataFrame:
     return typed_lines(lines.where(ok))
 
 
-def snapshot_rows(raw: DataFrame) -> DataFrame:
-    """The current source snapshot keyed by ``(campaign_id, audience_row_id)``.
-
-    Latest export per campaign, loadable lines, and for a key carried by
-    several lines the greatest ``(export_file, line_no)`` wins.
-    """
-    lines = loadable(latest_data_lines(raw))
-    best = lines.groupBy("campaign_id", "audience_row_id").agg(
+def keyed_rows(lines: DataFrame) -> DataFrame:
+    """Loadable data lines as one row per ``(campaign_id, audience_row_id)``: of several lines
+    the greatest ``(export_file, line_no)`` wins."""
+    best = loadable(lines).groupBy("campaign_id", "audience_row_id").agg(
         F.max(F.struct("export_file", "line_no", "subscriber_key", "email", "country",
                        "added_date")).alias("r"))
     return best.select("campaign_id", "audience_row_id", "r.subscriber_key", "r.email",
                        "r.country", "r.added_date")
+
+
+def snapshot_rows(raw: DataFrame) -> DataFrame:
+    """The current source snapshot: the keyed rows of each campaign's latest export."""
+    return keyed_rows(latest_data_lines(raw))
