@@ -23,10 +23,11 @@ from sendready.operators import gate, runs, sync_log
 from sendready.plans import (audience_checks, contracts, decisions, engagement, exports, manifest,
                              preflight, publish, repair, subscribers, validate)
 from sendready.plans.audience_copy import AudienceCopy
+from sendready.plans.replication import replicate
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
 from sendready.sources.exports import data_lines, latest_exports
-from sendready.sources.tables import SCHEMAS, table_path
+from sendready.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 from sendready.session import run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
@@ -349,6 +350,15 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def replicate_under_schema_policy(spark: SparkSession, root: str, policy: str = "ALLOW_COLUMNS",
+                                  target: str | None = None) -> DataFrame:
+    """Copy the source tables as far as ``policy`` admits their columns; what every policy admits."""
+    names = [name for name in TABLE_NAMES if name != "field_contracts"]
+    # As stored, not as declared: new columns must show.
+    tables = {name: spark.read.parquet(table_path(root, name)) for name in names}
+    return replicate(DataSet(spark, root).field_contracts, tables, policy, target or run_dir(spark, "replica"))
+
+
 def write_audience_csv_chunks(spark: SparkSession, root: str, target: str | None = None,
                               chunk_size: int = 100_000) -> DataFrame:
     """Write the live audience as CSV parts with headers and report rows per part."""
