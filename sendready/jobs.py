@@ -286,11 +286,13 @@ def load_audience_snapshot(spark: SparkSession, root: str, target: str | None =
 
 
 def upsert_audience_parts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Keyed add-and-update import of the latest export parts into the live audience."""
+    """Keyed add-and-update import of the latest export parts into the live audience.
+
+    With the ``target`` of an earlier import, the new one continues from its rows."""
     ds = DataSet(spark, root)
-    table = VersionedTable(spark, target or run_dir(spark, "audience_upsert"))
-    table.write(exports.upsert_parts(ds.audience_export, ds.campaign_audience))
-    return table.read()
+    table = exports.import_table(spark, target or run_dir(spark, "audience_upsert"))
+    exports.import_parts(ds.audience_export, ds.campaign_audience, table)
+    return table.read().drop("bucket")
 
 
 def sync_audience_snapshot(spark: SparkSession, root: str, target: str | None = None,
@@ -439,7 +441,7 @@ def _repaired_table(spark: SparkSession, root: str, as_of: dt.datetime) -> DataF
 def publish_repaired_audience(spark: SparkSession, root: str, destination: str | None = None,
                               as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Mirror each campaign's repaired audience into the destination; return run counters."""
-    dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
+    dest = publish.destination_table(spark, destination or run_dir(spark, "destination"))
     return publish.publish_mirror(_repaired_table(spark, root, as_of), dest)
 
 
@@ -451,10 +453,10 @@ def verify_landing(spark: SparkSession, root: str, destination: str | None = Non
     fresh one, so the job checks a complete publish end to end.
     """
     repaired = _repaired_table(spark, root, as_of)
-    dest = VersionedTable(spark, destination or run_dir(spark, "destination"))
+    dest = publish.destination_table(spark, destination or run_dir(spark, "destination"))
     if destination is None:
         publish.publish_mirror(repaired, dest)
-    return publish.verify_landing(repaired, dest.read(publish.MIRROR_SCHEMA))
+    return publish.verify_landing(repaired, dest.read())
 
 
 def gate_decisions(spark: SparkSession, root: str, flag_log: str | None = None,
@@ -519,7 +521,7 @@ def preflight_campaign_run(spark: SparkSession, root: str, work: str | None = No
 
     result = preflight.preflight(ds.campaigns, ds.sync_log, ds.audience_export,
                                  ds.campaign_audience, ds.subscribers, ds.send_approvals,
-                                 VersionedTable(spark, f"{work}/destination"), as_of,
+                                 publish.destination_table(spark, f"{work}/destination"), as_of,
                                  flags=ds.send_flags, runs=ds.publish_runs, hold=hold)
     table = VersionedTable(spark, f"{work}/report")
     # The decision is a second later than the hold that it replaces.

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from sendready.operators.merge import side_by_side
 from sendready.plans.exports import _LINES_CTE, KEY, VALUE_COLUMNS, quarantined_lines
 from sendready.session import materialise
 from sendready.sources.exports import TEXT_COLUMNS, data_lines, keyed_rows
+from sendready.sources.parts import add_rows, read_or_empty, rows_of
 
 ROWS = ("audience_row_id string, subscriber_key string, email string, country string, added_date timestamp_ntz, "
         "_deleted boolean, _synced timestamp, change string, attempt string, campaign_id string")
@@ -63,20 +63,14 @@ class AudienceCopy:
         self.spark, self.folder = spark, folder.rstrip("/")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.folder}/{table}", schema)
 
     def _add(self, table: str, rows: DataFrame, attempt: str) -> None:
         rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.folder}/{table}")
 
     def _add_rows(self, rows: DataFrame, attempt: str) -> DataFrame:
         """Write campaigns' new rows, a folder for each, and read them back."""
-        (rows.withColumn("attempt", F.lit(attempt)).hint("rebalance", "campaign_id").write.mode("append")
-         .partitionBy("attempt", "campaign_id").parquet(f"{self.folder}/current"))
+        add_rows(rows, f"{self.folder}/current", "campaign_id", attempt)
         return self._read("current", ROWS).where(F.col("attempt") == attempt)
 
     def runs(self) -> DataFrame:
@@ -89,10 +83,7 @@ class AudienceCopy:
         last = last.select("campaign_id", "r.attempt")
         if campaigns is not None:
             last = last.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
-        # Few attempts are current at a time; naming them keeps Spark from listing the rows of all others.
-        attempts = [r.attempt for r in last.select("attempt").distinct().collect()]
-        rows = self._read("current", ROWS).where(F.col("attempt").isin(attempts))
-        return rows.join(last, ["campaign_id", "attempt"], "left_semi").drop("attempt")
+        return rows_of(self._read("current", ROWS), last, "campaign_id")
 
     def history(self) -> DataFrame:
         """Every version of every row, with the time of the export that brought it (NULL for what

@@ -24,6 +24,7 @@ from sendready.operators.gate import current_gate
 from sendready.operators.runs import run_outcomes
 from sendready.plans import decisions, exports, publish, repair, validate
 from sendready.sources.exports import latest_exports
+from sendready.sources.parts import PartedTable
 from sendready.sources.versioned import VersionedTable
 
 
@@ -45,7 +46,7 @@ def heal(campaigns_to_sync: DataFrame, raw_export: DataFrame, audience: DataFram
 
 def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
               audience: DataFrame, subscribers: DataFrame, approvals: DataFrame,
-              destination: VersionedTable, as_of: dt.datetime = DEFAULT_AS_OF,
+              destination: PartedTable, as_of: dt.datetime = DEFAULT_AS_OF,
               flags: DataFrame | None = None, runs: DataFrame | None = None,
               hold: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """One row per campaign describing every step and the final gate status.
@@ -75,7 +76,7 @@ def preflight(campaigns: DataFrame, sync_log: DataFrame, raw_export: DataFrame,
         campaigns, log, raw_export, healed, subscribers, as_of))
     repaired = materialise("repaired_audience", repair.repaired_audience(healed, subscribers, as_of))
     counters = publish.publish_mirror(repaired, destination)
-    landing = publish.verify_landing(repaired, destination.read(publish.MIRROR_SCHEMA))
+    landing = publish.verify_landing(repaired, destination.read())
     gate = decisions.gate_decisions(second, landing, approvals, as_of)
     resynced = to_sync.select("campaign_id", F.lit(True).alias("resynced"))
     context = campaigns.select("campaign_id")

@@ -2,80 +2,92 @@
 
 The destination must hold exactly the repaired rows afterwards: a row that
 left the audience (someone unsubscribed since the last publish) is removed,
-not left behind.  Each publish writes a complete new version of the
-destination, partitioned by campaign, and switches to it only after the write
-committed.  Counters compare the new rows with the previous version.
+not left behind.  A checksum per campaign shows which campaigns changed since
+the last publish; only those are compared row by row and written.  The landing
+is verified the same way, bucket by bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sendready.operators.merge import side_by_side
 from sendready.plans.repair import REPAIRED_AUDIENCE_SQL
-from sendready.sources.versioned import VersionedTable
+from sendready.session import materialise
+from sendready.sources.parts import PartedTable, checksum
 
 MIRROR_COLUMNS = ["campaign_id", "subscriber_key", "email"]
 MIRROR_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MIRROR_COLUMNS])
+#: Buckets per campaign whose checksums are compared after a publish.
+LANDING_BUCKETS = 64
 
 
-def publish_counters(repaired: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Per campaign with repaired rows: the run's record counters and status."""
-    new = repaired.select(*MIRROR_COLUMNS)
-    if previous is None:
-        previous = new.sparkSession.createDataFrame([], MIRROR_SCHEMA)
-    prev = previous.select("campaign_id", "subscriber_key", F.col("email").alias("_old_email"),
-                           F.lit(True).alias("_present"))
-    joined = new.join(prev, ["campaign_id", "subscriber_key"], "left")
+def destination_table(spark: SparkSession, root: str) -> PartedTable:
+    """The destination that audiences are published to, one part per campaign."""
+    return PartedTable(spark, root, "campaign_id", MIRROR_SCHEMA)
+
+
+def publish_counters(repaired: DataFrame, changed: DataFrame, previous: DataFrame) -> DataFrame:
+    """Per campaign with repaired rows: the run's record counters and status.
+
+    ``previous`` holds what the destination has of the ``changed`` campaigns; all others have no
+    new or changed row."""
     ok = F.col("subscriber_key").isNotNull()
-    changed = ok & (F.col("_present").isNull() | ~F.col("email").eqNullSafe(F.col("_old_email")))
-    counters = joined.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("source_record_count"),
-        F.count_if(ok).alias("records_processed"),
-        F.count_if(changed).alias("records_updated"),
+    counts = repaired.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("source_record_count"), F.count_if(ok).alias("records_processed"),
         F.count_if(~ok).alias("records_failed"))
-    return counters.select(
+    new = repaired.where(ok).select(*MIRROR_COLUMNS).join(changed, "campaign_id", "left_semi")
+    same = [new[c].eqNullSafe(previous[c]) for c in MIRROR_COLUMNS]
+    updated = new.join(previous, same, "left_anti").groupBy("campaign_id").agg(F.count(F.lit(1)).alias("records_updated"))
+    return (counts.join(updated, "campaign_id", "left").fillna(0, ["records_updated"]).select(
         "campaign_id",
         F.when(F.col("records_failed") == 0, "completed").otherwise("failed").alias("status"),
-        "source_record_count", "records_processed", "records_updated", "records_failed")
+        "source_record_count", "records_processed", "records_updated", "records_failed"))
 
 
-def publish_mirror(repaired: DataFrame, destination: VersionedTable) -> DataFrame:
-    """Replace the destination with the repaired rows; return the run's counters.
+def publish_mirror(repaired: DataFrame, destination: PartedTable) -> DataFrame:
+    """Make the destination hold exactly the repaired rows; return the run's counters.
 
-    Rows without a key fail and are not written.  The counters are written
-    next to the destination versions, before the destination switches.
-    """
-    previous = destination.read(MIRROR_SCHEMA) if destination.exists() else None
-    counters = publish_counters(repaired, previous)
-    runs = VersionedTable(destination.spark, f"{destination.root}/_runs")
-    runs.write(counters)
+    Rows without a key fail and are not written."""
     rows = repaired.where(F.col("subscriber_key").isNotNull()).select(*MIRROR_COLUMNS)
-    destination.write(rows, partition_by=["campaign_id"])
-    return runs.read()
+    changed = materialise(destination.differing(rows))
+    counters = materialise(publish_counters(repaired, changed, destination.read(changed)))
+    if not changed.isEmpty():
+        destination.replace(rows, changed)
+    return counters
 
 
-def verify_landing(repaired: DataFrame, landed: DataFrame) -> DataFrame:
+def verify_landing(repaired: DataFrame, landed: DataFrame, buckets: int = LANDING_BUCKETS) -> DataFrame:
     """Per campaign: repaired and landed rows, their difference, and missing/extra rows
-    as multisets of (subscriber_key, email)."""
-    keys = MIRROR_COLUMNS
-    r = repaired.groupBy(*keys).agg(F.count(F.lit(1)).alias("r"))
-    l = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("l"))
-    cond = [r[k].eqNullSafe(l[k]) for k in keys]
-    both = r.join(l, cond, "full_outer").select(
-        F.coalesce(r["campaign_id"], l["campaign_id"]).alias("campaign_id"),
-        F.coalesce("r", F.lit(0)).alias("r"), F.coalesce("l", F.lit(0)).alias("l"))
-    per = both.groupBy("campaign_id").agg(
+    as multisets of (subscriber_key, email).
+
+    Both sides are added up per campaign and bucket.  Only rows of buckets with unequal
+    checksums are compared one by one; after a clean publish there are none."""
+    bucket = F.pmod(F.xxhash64(*MIRROR_COLUMNS), F.lit(buckets)).alias("bucket")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("campaign_id", bucket).agg(F.count(F.lit(1)).alias("n"), checksum(MIRROR_COLUMNS).alias("checksum"))
+    both = materialise(side_by_side(sums(repaired), sums(landed), ["campaign_id", "bucket"]))
+    unequal = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.struct("campaign_id", "bucket").alias("place"))
+
+    def suspects(rows: DataFrame, side: int) -> DataFrame:
+        placed = rows.select(*MIRROR_COLUMNS, F.struct("campaign_id", bucket).alias("at"), F.lit(side).alias("side"))
+        return placed.join(unequal, F.col("at").eqNullSafe(F.col("place")), "left_semi")
+    surplus = F.col("surplus")
+    off = (suspects(repaired, 1).unionByName(suspects(landed, -1)).groupBy(*MIRROR_COLUMNS).agg(F.sum("side").alias("surplus"))
+           .select("campaign_id", F.greatest(surplus, F.lit(0)).alias("missing"), F.greatest(-surplus, F.lit(0)).alias("extra")))
+    totals = both.select("campaign_id", F.coalesce("old.n", F.lit(0)).alias("r"), F.coalesce("new.n", F.lit(0)).alias("l"),
+                         F.lit(0).cast("long").alias("missing"), F.lit(0).cast("long").alias("extra"))
+    per = totals.unionByName(off, allowMissingColumns=True).groupBy("campaign_id").agg(
         F.sum("r").alias("repaired_rows"), F.sum("l").alias("landed_rows"),
-        F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))).alias("extra_rows"))
+        F.sum("missing").alias("missing_rows"), F.sum("extra").alias("extra_rows"))
     return per.select(
         "campaign_id", "repaired_rows", "landed_rows",
         (F.col("landed_rows") - F.col("repaired_rows")).alias("difference"),
         "missing_rows", "extra_rows",
-        ((F.col("landed_rows") == F.col("repaired_rows")) & (F.col("missing_rows") == 0)
-         & (F.col("extra_rows") == 0)).alias("passed"))
+        ((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)).alias("passed"))
 
 
 # Expected-result SQL (DuckDB) for a first publish into an empty destination and its check.

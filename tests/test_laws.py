@@ -11,7 +11,6 @@ from sendready.operators import gate
 from sendready.operators.audience import live_rows
 from sendready.plans import decisions, exports, publish, repair, validate
 from sendready.sources.tables import DataSet
-from sendready.sources.versioned import VersionedTable
 
 
 def test_audit_kept_rows_are_the_repair(spark, odd):
@@ -62,17 +61,17 @@ def test_sync_snapshot_rerun_changes_nothing_but_sync_time(spark, odd):
 def test_publish_twice_updates_nothing_and_verifies(spark, odd, tmp_path):
     ds = DataSet(spark, odd)
     repaired = repair.repaired_audience(ds.campaign_audience, ds.subscribers)
-    dest = VersionedTable(spark, str(tmp_path / "dest"))
+    dest = publish.destination_table(spark, str(tmp_path / "dest"))
     first = publish.publish_mirror(repaired, dest)
     assert first.agg(F.sum("records_updated")).first()[0] == repaired.count()
     second = publish.publish_mirror(repaired, dest)
     assert second.agg(F.sum("records_updated")).first()[0] == 0
-    check = publish.verify_landing(repaired, dest.read(publish.MIRROR_SCHEMA))
+    check = publish.verify_landing(repaired, dest.read())
     assert check.where(~F.col("passed")).count() == 0
 
 
 def test_publish_mirror_removes_rows_that_left(spark, tmp_path):
-    dest = VersionedTable(spark, str(tmp_path / "dest"))
+    dest = publish.destination_table(spark, str(tmp_path / "dest"))
     schema = "campaign_id string, subscriber_key string, email string"
     publish.publish_mirror(spark.createDataFrame(
         [("C1", "A", "a@x"), ("C1", "B", "b@x"), ("C2", "Z", "z@x")], schema), dest)
@@ -146,8 +145,8 @@ def test_readiness_board_covers_the_next_two_weeks(spark, odd):
 def test_gate_holds_when_the_destination_was_tampered_with(spark, small, tmp_path):
     dest = str(tmp_path / "dest")
     jobs.publish_repaired_audience(spark, small, dest)
-    table = VersionedTable(spark, dest)
-    table.write(table.read(publish.MIRROR_SCHEMA).withColumn("email", F.lit("changed@example.com")))
+    table = publish.destination_table(spark, dest)
+    table.replace(table.read().withColumn("email", F.lit("changed@example.com")), table.parts().select("campaign_id"))
     rows = jobs.gate_decisions(spark, small, str(tmp_path / "flags"), destination=dest)
     assert rows.where(F.col("reason").contains("repaired audience verified")).count() == 0
     assert rows.where(F.col("reason").contains("verdict FAIL") & (F.col("status") == "RELEASE")).count() == 0
