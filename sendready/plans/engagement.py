@@ -307,8 +307,8 @@ def post_send_audit(events: DataFrame, flags: DataFrame) -> DataFrame:
             .agg(F.min("updated_at").alias("start"), F.max_by("until", "updated_at").alias("end")))
     sends = events.where((F.lower(F.trim("event_type")) == "send") & F.col("campaign_id").isNotNull())
     last = sends.agg(F.max("event_date")).first()[0]
-    last_day = F.coalesce(F.to_date("end"), F.date_add(F.lit(last).cast("date"), 1))
-    first = F.to_date(F.col("start") - F.expr("INTERVAL 1 MICROSECOND")) + 1
+    last_day = F.coalesce(utc_date("end"), F.date_add(F.lit(last).cast("date"), 1))
+    first = F.date_add(utc_date(F.col("start") - F.expr("INTERVAL 1 MICROSECOND")), 1)
     days = (held.withColumns({"from_day": first, "to_day": F.date_sub(last_day, 1)})
             .where(F.col("from_day") <= F.col("to_day"))
             .select("campaign_id", F.explode(F.sequence("from_day", "to_day")).alias("event_date"))

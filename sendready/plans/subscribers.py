@@ -50,9 +50,9 @@ def subscriber_key_conflicts(subscribers: DataFrame) -> DataFrame:
 
 
 def shared_email_keys(subscribers: DataFrame) -> DataFrame:
-    """Normalised emails held by two or more distinct live keys."""
-    rows = (live_rows(subscribers).where(~is_missing("email"))
-            .select(norm_email("email").alias("email_norm"), "subscriber_key"))
+    """Normalised emails, blank ones left out, held by two or more distinct live keys."""
+    rows = (live_rows(subscribers).select(norm_email("email").alias("email_norm"), "subscriber_key")
+            .where(~is_missing("email_norm")))
     per_email = rows.groupBy("email_norm").agg(
         F.count_distinct("subscriber_key").alias("n_keys"),
         F.array_sort(F.collect_set("subscriber_key")).alias("subscriber_keys"))
@@ -129,8 +129,8 @@ SHARED_EMAIL_SQL = """
 SELECT email_norm, count(DISTINCT subscriber_key) AS n_keys,
        list_sort(list_distinct(list(subscriber_key))) AS subscriber_keys
 FROM (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm, subscriber_key
-      FROM subscribers WHERE _deleted = false AND email IS NOT NULL AND email <> '')
-GROUP BY 1 HAVING count(DISTINCT subscriber_key) >= 2
+      FROM subscribers WHERE _deleted = false)
+WHERE email_norm <> '' GROUP BY 1 HAVING count(DISTINCT subscriber_key) >= 2
 """
 
 SUBSCRIBER_HISTORY_SQL = """

@@ -27,6 +27,15 @@ def test_csv_chunks_round_trip_keeps_null_and_empty(spark, odd, tmp_path):
     assert back.where(F.col("email") == "").count() == live.where(F.col("email") == "").count()
 
 
+def test_csv_keeps_null_empty_and_backslash_texts_apart(spark, tmp_path):
+    texts = [None, "", "\\N", "\\\\N", "\\", " ", "a\\N", '"', 'x,"y"', "two\nlines"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    write_csv_chunks(df, str(tmp_path / "parts"), chunk_size=3)
+    back = read_csv_parts(spark, str(tmp_path / "parts"), df.schema)
+    assert sorted(map(tuple, back.collect())) == list(enumerate(texts))
+    assert sum(r.rows for r in part_report(spark, str(tmp_path / "parts"), df.schema).collect()) == len(texts)
+
+
 def test_csv_chunks_each_part_has_a_header(spark, small, tmp_path):
     report = jobs.write_audience_csv_chunks(spark, small, str(tmp_path / "out"), chunk_size=50)
     for r in report.collect():
