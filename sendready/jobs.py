@@ -20,7 +20,7 @@ from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_
 from sendready.operators.audience import live_rows
 from sendready.operators.schema import conform
 from sendready.operators import gate, runs, sync_log
-from sendready.plans import (audience_checks, contracts, decisions, engagement, exports, manifest,
+from sendready.plans import (approved_steps, audience_checks, contracts, decisions, engagement, exports, manifest,
                              preflight, publish, repair, subscribers, validate)
 from sendready.plans.audience_copy import AudienceCopy
 from sendready.plans.replication import replicate
@@ -491,6 +491,25 @@ def campaign_action_plan(spark: SparkSession, root: str, work: str | None = None
     return decisions.action_plan(verdicts.read(), ds.send_approvals, as_of)
 
 
+def run_approved_steps(spark: SparkSession, root: str, work: str | None = None,
+                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sync, repair, publish and release each campaign as far as people approved it; where it stopped.
+
+    ``work`` gets the tables of every step, the send flags and, kept across runs, the destination."""
+    ds, work = DataSet(spark, root), work or run_dir(spark, "approved_steps")
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        table = VersionedTable(spark, f"{work}/{name}")
+        table.write(rows)
+        return table.read()
+
+    def write_flags(rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(f"{work}/send_flags")
+    return approved_steps.run_steps(
+        ds.campaigns, ds.sync_log, ds.audience_export, ds.campaign_audience, ds.subscribers, ds.send_approvals,
+        publish.destination_table(spark, f"{work}/destination"), keep, write_flags, as_of)
+
+
 def check_field_contract(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the declared field rules per table and field."""
     ds = DataSet(spark, root)

@@ -49,6 +49,14 @@ def gate_decisions(verdicts: DataFrame, landings: DataFrame, approvals: DataFram
                     facts.alias("reason"), ts_lit(as_of).alias("updated_at"))
 
 
+def recent_approvals(approvals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, hours: int = APPROVAL_HOURS) -> DataFrame:
+    """The latest approval of each (campaign_id, action) given in (as_of - hours, as_of]; a hold needs none."""
+    t = ts_lit(as_of)
+    recent = (F.col("approved_at") > t - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0))) & (F.col("approved_at") <= t)
+    return (approvals.where(recent & (F.lower("action") != "hold"))
+            .groupBy("campaign_id", F.lower("action").alias("action")).agg(F.max("approved_at").alias("approved_at")))
+
+
 def action_plan(verdicts: DataFrame, approvals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                 hours: int = APPROVAL_HOURS) -> DataFrame:
     """The steps each campaign still needs, in order, and which of them may run.
@@ -56,18 +64,14 @@ def action_plan(verdicts: DataFrame, approvals: DataFrame, as_of: dt.datetime =
     A hold needs no approval; any other step needs one given in (as_of - hours, as_of], and
     waits for every earlier step of its campaign.
     """
-    t = ts_lit(as_of)
     defects = F.col("duplicate_rows") + F.col("missing_emails") + F.col("unsubscribed_members") > 0
     needed = F.array_compact(F.array(
         F.when(F.col("verdict") == "FAIL", "hold"), F.when(~F.col("fresh") | ~F.col("parity"), "sync"),
         F.when(defects, "repair"), F.when(defects, "publish"), F.lit("release")))
-    recent = (F.col("approved_at") > t - F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(0))) & (F.col("approved_at") <= t)
-    approved = (approvals.where(recent & (F.lower("action") != "hold"))
-                .groupBy("campaign_id", F.lower("action").alias("action")).agg(F.max("approved_at").alias("approved_at")))
     so_far = Window.partitionBy("campaign_id").orderBy("step")
     allowed = (F.col("action") == "hold") | F.col("approved_at").isNotNull()
     return (verdicts.select("campaign_id", F.posexplode(needed).alias("step", "action"))
-            .join(approved, ["campaign_id", "action"], "left")
+            .join(recent_approvals(approvals, as_of, hours), ["campaign_id", "action"], "left")
             .select("campaign_id", (F.col("step") + 1).alias("step"), "action", "approved_at",
                     F.bool_and(allowed).over(so_far).alias("may_run")))
 

@@ -47,12 +47,13 @@ def publish_counters(repaired: DataFrame, changed: DataFrame, previous: DataFram
         "source_record_count", "records_processed", "records_updated", "records_failed"))
 
 
-def publish_mirror(repaired: DataFrame, destination: PartedTable) -> DataFrame:
+def publish_mirror(repaired: DataFrame, destination: PartedTable, campaigns: DataFrame | None = None) -> DataFrame:
     """Make the destination hold exactly the repaired rows; return the run's counters.
 
-    Rows without a key fail and are not written."""
+    Rows without a key fail and are not written.  With ``campaigns``, of which alone ``repaired``
+    has rows, the destination keeps what it holds of all others."""
     rows = repaired.where(F.col("subscriber_key").isNotNull()).select(*MIRROR_COLUMNS)
-    changed = materialise(destination.differing(rows))
+    changed = materialise(destination.differing(rows, campaigns))
     counters = materialise(publish_counters(repaired, changed, destination.read(changed)))
     if not changed.isEmpty():
         destination.replace(rows, changed)
