@@ -629,9 +629,8 @@ def publish_run_status_stream(spark: SparkSession, root: str, work: str | None =
 def stream_export_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land the export files that arrived under ``folder`` (CSV parts in campaign folders)."""
     work = work or run_dir(spark, "stream_export_ingest")
-    query, landed = stream_exports.start_export_ingest(spark, folder, work)
-    query.awaitTermination()
-    return stream_exports.landed_result(spark, landed)
+    stream_exports.start_export_ingest(spark, folder, work).awaitTermination()
+    return stream_exports.landed_result(spark, work)
 
 
 # Synthetic data ---------------------------------------------------------------------------

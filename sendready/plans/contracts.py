@@ -1,47 +1,45 @@
 """Checks of tables against their declared field rules.
 
-Each checked table is unpivoted to ``(table_name, field_name, value)`` and
-joined to the rules, so the rules stay data: a new rule needs no code.  The
-counts aggregate map-side; only primary-key fields collect distinct values.
+The rules, a short list, are read first; from them each table gets one aggregation that counts
+the violations of all its fields in one scan.  A new rule needs no code.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 TEXT_TYPES = ("Text", "EmailAddress")
 RULE_COLUMNS = ["table_name", "field_name", "field_type", "required", "primary_key", "max_length"]
 
 
-def long_form(name: str, df: DataFrame) -> DataFrame:
-    """Every value of ``df`` as a row (table_name, field_name, value as text)."""
-    cells = F.array(*[F.struct(F.lit(c).alias("field_name"), F.col(c).cast("string").alias("value"))
-                      for c in df.columns])
-    return df.select(F.lit(name).alias("table_name"), F.inline(cells))
+def violations(rule: Row, value: Column) -> Column:
+    """The rule with the number of values that break it."""
+    text, none = rule.field_type in TEXT_TYPES, F.lit(0).cast("long")
+    missing = value.isNull() | (value == "") if text else value.isNull()
+    return F.struct(
+        F.lit(rule.table_name).alias("table_name"), F.lit(rule.field_name).alias("field_name"),
+        (F.count_if(missing) if rule.required else none).alias("null_violations"),
+        (F.count_if(F.length(value) > rule.max_length) if text and rule.max_length is not None else none).alias("length_violations"),
+        (F.count(F.lit(1)) - F.count_distinct(value) if rule.primary_key else none).alias("duplicate_rows"))
 
 
 def check_field_contract(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per rule: the rule and its null, length and duplicate violation counts."""
+    """One row per rule: the rule and its null, length and duplicate violation counts.  A rule for
+    a table or field that does not exist has none."""
     rules = rules.select(*RULE_COLUMNS).dropDuplicates(["table_name", "field_name"])
-    values = reduce(DataFrame.unionByName, [long_form(n, df) for n, df in tables.items()])
-    v = F.col("value")
-    text = F.col("field_type").isin(*TEXT_TYPES)
-    j = values.join(rules, ["table_name", "field_name"])
-    counts = j.groupBy("table_name", "field_name").agg(
-        F.count_if(F.col("required") & (v.isNull() | (text & (v == F.lit("")))))
-        .alias("null_violations"),
-        F.count_if(text & F.col("max_length").isNotNull() & (F.length(v) > F.col("max_length")))
-        .alias("length_violations"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.when(F.col("primary_key"), v)).alias("_distinct"))
-    out = rules.join(counts, ["table_name", "field_name"], "left").fillna(
-        0, ["null_violations", "length_violations", "_rows", "_distinct"])
-    return out.select(*RULE_COLUMNS, "null_violations", "length_violations",
-                      F.when(F.col("primary_key"), F.col("_rows") - F.col("_distinct"))
-                      .otherwise(F.lit(0)).cast("long").alias("duplicate_rows"))
+    counts = ["null_violations", "length_violations", "duplicate_rows"]
+    checked = [rules.select("table_name", "field_name", *[F.lit(0).cast("long").alias(c) for c in counts]).limit(0)]
+    listed = rules.collect()
+    for name, df in tables.items():
+        checks = [violations(r, df[f"`{r.field_name}`"].cast("string")) for r in listed
+                  if r.table_name == name and r.field_name in df.columns]
+        if checks:
+            checked.append(df.agg(F.array(*checks).alias("c")).select(F.inline("c")))
+    found = reduce(DataFrame.unionByName, checked)
+    return rules.join(found, ["table_name", "field_name"], "left").fillna(0, counts).select(*RULE_COLUMNS, *counts)
 
 
 FIELD_CONTRACT_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from sendready.functions import DEFAULT_AS_OF, is_live, is_missing, ts_lit
 from sendready.operators.ranking import global_row_number, uniform
+from sendready.session import materialise
 
 SUBSCRIBER_SCHEMA = T.StructType([T.StructField(c, t) for c, t in [
     ("subscriber_key", T.StringType()), ("email", T.StringType()), ("signup_date", T.DateType()),
@@ -85,11 +86,27 @@ def gen_events(spark: SparkSession, n: int, n_subscribers: int, seed: int = 42,
         _pick(campaign_ids, uniform(seed, "id", F.lit("campaign"))).alias("campaign_id"))
 
 
-def _first_drawn(members: DataFrame, n: int, seed: int, draw: str) -> DataFrame:
-    """``n`` members drawn at random without replacement."""
-    numbered = global_row_number(members.withColumn("draw", uniform(seed, "subscriber_key", F.lit(draw))),
-                                 "draw", "subscriber_key")
-    return numbered.where(F.col("position") < n).drop("draw", "position")
+#: Ranges of random numbers that are counted to find where a draw ends.
+DRAW_RANGES = 1 << 10
+
+
+def _drawn(members: DataFrame, n: int, seed: int, name: str) -> DataFrame:
+    """``n`` members drawn at random without replacement: those with the smallest random numbers.
+
+    Counts per range of numbers tell in which range the draw ends; only that range is sorted."""
+    if n < 0:
+        raise ValueError(f"cannot draw {n} {name} subscribers")
+    numbered = members.withColumn("number", uniform(seed, "subscriber_key", F.lit(name)))
+    place, taken, end = F.floor(F.col("number") * DRAW_RANGES), 0, DRAW_RANGES
+    for size in numbered.groupBy(place.alias("place")).agg(F.count(F.lit(1)).alias("n")).orderBy("place").collect():
+        if taken + size.n > n:
+            end = size.place
+            break
+        taken += size.n
+    if taken < n and end == DRAW_RANGES:
+        raise ValueError(f"{n} {name} subscribers are needed to build this audience")
+    rest = numbered.where(place == end).orderBy("number", "subscriber_key").limit(n - taken)
+    return numbered.where(place < end).unionByName(rest).drop("number")
 
 
 def rehearsal_audience(subscribers: DataFrame, rows: int, repeated: int, unsubscribed: int, seed: int = 42,
@@ -101,21 +118,18 @@ def rehearsal_audience(subscribers: DataFrame, rows: int, repeated: int, unsubsc
     email.  The same seed gives the same rows.  Too few such subscribers is an error."""
     live = subscribers.where(is_live())
     status = F.lower("status")
-    members = (live.groupBy("subscriber_key").agg(
+    members = materialise(live.groupBy("subscriber_key").agg(
                    F.min(F.when(~is_missing("email"), F.col("email"))).alias("email"),
                    F.bool_or(F.coalesce(status == "unsubscribed", F.lit(False))).alias("left"),
                    F.bool_and(F.coalesce(status == "active", F.lit(False))).alias("active"))
-               .where(F.col("email").isNotNull()))
+                          .where(F.col("email").isNotNull()))
     groups = [(members.where("left"), unsubscribed, "left"),
               (members.where("active"), rows - repeated - unsubscribed, "active")]
-    for group, needed, name in groups:
-        if needed < 0 or group.count() < needed:
-            raise ValueError(f"{needed} {name} subscribers are needed to build this audience")
     if repeated > rows - repeated:
         raise ValueError("a key can be repeated only once")
-    drawn = reduce(DataFrame.unionByName, [_first_drawn(g, n, seed, name) for g, n, name in groups])
+    drawn = reduce(DataFrame.unionByName, [_drawn(g, n, seed, name) for g, n, name in groups])
     both = drawn.withColumn("copy", F.lit(0)).unionByName(
-        _first_drawn(drawn, repeated, seed, "repeated").withColumn("copy", F.lit(1)))
+        _drawn(drawn, repeated, seed, "repeated").withColumn("copy", F.lit(1)))
     own = ["subscriber_key", "copy"]
     placed = global_row_number(both.withColumns({
         "place": uniform(seed, *own, F.lit("place")), "tie": F.concat_ws("/", *own)}), "place", "tie")

@@ -9,18 +9,17 @@ depend on arrival order or on how the input was split into batches.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sendready.functions import DEFAULT_AS_OF, TERMINAL_RUN_STATUSES, ts_lit
+from sendready.functions import DEFAULT_AS_OF, ts_lit
 from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, stale_expr
 from sendready.operators.gate import REASON_LIMIT
+from sendready.operators.runs import DETAIL, run_outcomes
 from sendready.plans.engagement import EVENT_COLUMNS
+from sendready.sources.tables import SCHEMAS
 from sendready.streaming.io import UpdateLog
 
 # Send gate -------------------------------------------------------------------------------
@@ -206,102 +205,23 @@ SELECT connection_id, outcome, "at", observed_at FROM ranked WHERE rn = 1
 """
 
 
-# Publish-run status with custom state ----------------------------------------------------
+# Publish-run status -----------------------------------------------------------------------
 
-RUN_OUTPUT = T.StructType([
-    T.StructField("sync_run_id", T.LongType()), T.StructField("campaign_id", T.StringType()),
-    T.StructField("outcome", T.StringType()), T.StructField("decided_at", T.TimestampType()),
-    T.StructField("source_record_count", T.LongType()),
-    T.StructField("records_processed", T.LongType()),
-    T.StructField("records_updated", T.LongType()), T.StructField("records_failed", T.LongType()),
-    T.StructField("error_message", T.StringType()), T.StructField("completed_at", T.TimestampType()),
-    T.StructField("last_status", T.StringType())])
+RUN_LOG = T.StructType([
+    T.StructField("sync_run_id", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("run", T.StructType([T.StructField("campaign_id", T.StringType())])),
+    T.StructField("detail", T.StructType([SCHEMAS["publish_runs"][c] for c in DETAIL]))])
 
-RUN_STATE = T.StructType([
-    T.StructField("start_us", T.LongType()), T.StructField("campaign_id", T.StringType()),
-    T.StructField("terminal", T.StringType()), T.StructField("window", T.StringType())])
 
-_DETAIL = ["source_record_count", "records_processed", "records_updated", "records_failed",
-           "error_message", "completed_at"]
+def run_status_updates(runs: DataFrame) -> DataFrame:
+    """Every distinct observation of a publish run, once however often it arrives."""
+    return runs.groupBy("sync_run_id", "status", "observed_at").agg(
+        F.min(F.struct("campaign_id")).alias("run"), F.min(F.struct(*DETAIL)).alias("detail"))
 
 
-def _micros(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def run_status_state_fn(timeout_minutes: int = 10):
-    """State per run: its start and campaign, its earliest terminal record, and the
-    (time, status) observations inside the current ten-minute window.
-
-    The start only moves earlier as late rows arrive, so the deadline only
-    moves earlier too: observations past it are dropped for good, and the
-    earliest terminal record overall is the only one that can decide.
-    """
-    span = timeout_minutes * 60_000_000
-
-    def fn(key, batches, state: GroupState):
-        (run_id,) = key
-        if state.exists:
-            start, campaign, terminal_js, window_js = state.get
-            terminal = json.loads(terminal_js) if terminal_js else None
-            window = [tuple(x) for x in json.loads(window_js)]
-        else:
-            start, campaign, terminal, window = None, None, None, []
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                obs = _micros(rec.observed_at)
-                if start is None or obs < start or (obs == start and (rec.campaign_id or "") <
-                                                    (campaign or "")):
-                    start, campaign = obs, rec.campaign_id
-                status = None if pd.isna(rec.status) else rec.status
-                if status in TERMINAL_RUN_STATUSES:
-                    detail = [None if pd.isna(getattr(rec, c)) else getattr(rec, c) for c in _DETAIL]
-                    detail[4] = detail[4] if detail[4] is None else str(detail[4])
-                    detail[5] = _micros(detail[5])
-                    detail[:4] = [None if v is None else int(v) for v in detail[:4]]
-                    cand = [obs, status, *detail]
-                    if terminal is None or _order(cand) < _order(terminal):
-                        terminal = cand
-                if status is not None:
-                    window.append((obs, status))
-        deadline = start + span
-        window = sorted({w for w in window if w[0] <= deadline})
-        state.update((start, campaign, json.dumps(terminal) if terminal else None,
-                      json.dumps(window)))
-        if terminal is not None and terminal[0] <= deadline:
-            row = dict(sync_run_id=run_id, campaign_id=campaign, outcome=terminal[1],
-                       decided_at=pd.Timestamp(terminal[0], unit="us", tz="UTC"),
-                       **dict(zip(_DETAIL, terminal[2:])), last_status=terminal[1])
-            row["completed_at"] = (None if row["completed_at"] is None
-                                   else pd.Timestamp(row["completed_at"], unit="us", tz="UTC"))
-        else:
-            last = max(window) if window else None
-            row = dict(sync_run_id=run_id, campaign_id=campaign, outcome="timeout",
-                       decided_at=pd.Timestamp(deadline, unit="us", tz="UTC"),
-                       **{c: None for c in _DETAIL}, last_status=last[1] if last else None)
-        out = pd.DataFrame([row], columns=RUN_OUTPUT.fieldNames())
-        for c in ["source_record_count", "records_processed", "records_updated", "records_failed"]:
-            out[c] = out[c].astype("Int64")
-        yield out
-
-    return fn
-
-
-def _order(cand):
-    """Ordering of terminal records: time, then status and details (NULLs first)."""
-    return tuple((v is not None, v if v is not None else 0) if i >= 2 else v
-                 for i, v in enumerate(cand))
-
-
-def run_status_updates(runs: DataFrame, timeout_minutes: int = 10) -> DataFrame:
-    """Running status per publish run.  Every row counts however late it arrives, and each run
-    keeps one small state row."""
-    return (runs.groupBy("sync_run_id")
-            .applyInPandasWithState(run_status_state_fn(timeout_minutes), RUN_OUTPUT,
-                                    RUN_STATE, "update", GroupStateTimeout.NoTimeout))
-
-
-def run_status_result(log: UpdateLog) -> DataFrame:
-    return log.latest(RUN_OUTPUT, ["sync_run_id"])
+def run_status_result(log: UpdateLog, timeout_minutes: int = 10) -> DataFrame:
+    """Terminal status or timeout per run.  A late record can still move a run's start, so the
+    outcome is decided from all observations when it is read."""
+    seen = log.latest(RUN_LOG, ["sync_run_id", "status", "observed_at"])
+    return run_outcomes(seen.select("sync_run_id", "status", "observed_at", "run.*", "detail.*"), timeout_minutes)
