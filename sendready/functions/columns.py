@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "DEFAULT_AS_OF", "REPAIR_REASON", "UNSUBSCRIBED", "ENGAGEMENT_TYPES", "TERMINAL_RUN_STATUSES",
     "HEADER_ROW_ID", "col_of", "is_live", "is_missing", "is_unsubscribed", "has_status",
-    "blank_to_null", "added_date_ok", "parse_added_date", "is_header_line", "norm_email",
+    "blank_to_null", "added_date_ok", "parse_added_date", "is_header_line", "norm_email", "stripped",
     "norm_event_type", "utc_date", "ts_lit", "minutes_between", "null_safe_differs",
 ]
 
@@ -90,9 +90,14 @@ def is_header_line(row_id: str | Column = "audience_row_id") -> Column:
     return col_of(row_id) == F.lit(HEADER_ROW_ID)
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without white space at both ends."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def norm_email(c: str | Column) -> Column:
     """Email with surrounding white space removed and Unicode lower-casing."""
-    return F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
+    return F.lower(stripped(c))
 
 
 def norm_event_type(c: str | Column = "event_type") -> Column:

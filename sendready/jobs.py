@@ -20,18 +20,19 @@ from sendready.operators.freshness import DEFAULT_THRESHOLD_MINUTES, connection_
 from sendready.operators.audience import live_rows
 from sendready.operators.schema import conform
 from sendready.operators import gate, runs, sync_log
-from sendready.plans import (approved_steps, audience_checks, contracts, decisions, engagement, exports, manifest,
-                             preflight, publish, repair, subscribers, validate)
+from sendready.plans import (approved_steps, audience_checks, contracts, decisions, engagement, evidence, exports, manifest,
+                             people, preflight, publish, repair, subscribers, validate)
 from sendready.plans.audience_copy import AudienceCopy
 from sendready.plans.replication import replicate
 from sendready.plans.preview import preview_sql as run_preview
 from sendready.sources import csv_parts, inventory
 from sendready.sources.exports import data_lines, latest_exports
 from sendready.sources.tables import SCHEMAS, TABLE_NAMES, table_path
-from sendready.session import run_dir
+from sendready.session import materialise, run_dir
 from sendready.sources.tables import DataSet
 from sendready.sources.versioned import VersionedTable
 from sendready.streaming import exports as stream_exports
+from sendready.streaming import guard
 from sendready.streaming import queries as streams
 from sendready.streaming.io import UpdateLog, run_to_log, stream_table
 
@@ -633,6 +634,13 @@ def stream_export_ingest(spark: SparkSession, folder: str, work: str | None = No
     return stream_exports.landed_result(spark, work)
 
 
+def guard_arriving_exports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Defects of every export as far as its lines arrived.  The first sign of one puts the campaign
+    on hold in the send-flag log under ``work``."""
+    return guard.watch_exports(stream_table(spark, root, "audience_export"), DataSet(spark, root).subscribers,
+                               work or run_dir(spark, "export_guard"))
+
+
 # Synthetic data ---------------------------------------------------------------------------
 
 def generate_test_audience(spark: SparkSession, root: str, target: str | None = None,
@@ -658,6 +666,40 @@ def post_send_audit(spark: SparkSession, root: str) -> DataFrame:
     return engagement.post_send_audit(ds.engagement_events, ds.send_flags)
 
 
+def release_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """What was known at every release: freshness of the copy, approvals, the last publish."""
+    ds = DataSet(spark, root)
+    return evidence.release_evidence(ds.send_flags, ds.campaigns, ds.sync_log, ds.send_approvals, ds.publish_runs)
+
+
+def reconcile_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Who got each campaign against who was cleared for it; people missed or reached without
+    clearance are listed under ``target``, a folder per campaign."""
+    ds, target = DataSet(spark, root), target or run_dir(spark, "deliveries")
+    outcomes = materialise(evidence.deliveries(ds.engagement_events, ds.campaign_audience, ds.subscribers))
+    (outcomes.where(F.col("outcome").isin("missed", "uncleared")).hint("rebalance", "campaign_id")
+     .write.partitionBy("campaign_id").parquet(target))
+    return evidence.delivery_counts(outcomes)
+
+
+def resolve_people(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each subscriber key, found through shared addresses."""
+    ds = DataSet(spark, root)
+    return people.resolve_people(ds.subscribers, ds.campaign_audience)
+
+
+def erase_deleted_subscribers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write all tables that hold personal data without the people deleted at the source; the rows
+    removed per person.  Readers see a table's new rows once all of them are written."""
+    ds, target = DataSet(spark, root), target or run_dir(spark, "erased")
+    names = {"subscribers": "subscriber_rows", "campaign_audience": "audience_rows", "audience_export": "export_lines",
+             "engagement_events": "events"}
+    kept, removed = people.erase_deleted({name: getattr(ds, name) for name in names})
+    for name, rows in kept.items():
+        VersionedTable(spark, f"{target}/{name}").write(rows, schema=SCHEMAS[name])
+    return removed.withColumnsRenamed({"key": "subscriber_key", **names})
+
+
 def generate_dataset(spark: SparkSession, out: str, n_subscribers: int = 1_000_000,
                      n_events: int = 1_500_000, audience_rows: int = 200_000,
                      duplicates: int = 8_000, unsubscribed: int = 5_000, seed: int = 42,

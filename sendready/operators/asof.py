@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_at_or_before(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
-                        right_time: str, out: str = "asof_time",
-                        bucket_seconds: int = 86_400) -> DataFrame:
-    """``left`` with column ``out``: the greatest ``right_time`` <= ``left_time`` for the same ``by``.
+                        right_time: str, out: str = "asof_time", bucket_seconds: int = 86_400,
+                        value: str | None = None) -> DataFrame:
+    """``left`` with column ``out``: the greatest ``right_time`` <= ``left_time`` for the same ``by``,
+    or with ``value`` the greatest value of that column among those right rows.
 
     ``bucket_seconds`` sets the bucket width (a day by default); narrower
     buckets spread a busy key over more tasks.
@@ -34,12 +34,11 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, by: list[str], left_t
 
     l = (left.withColumn("_t", F.col(left_time)).withColumn("_side", F.lit(1))
          .withColumn(bucket, cut("_t")))
-    r = (right.select(*by, F.col(right_time).alias("_t")).where(F.col("_t").isNotNull())
-         .withColumn("_side", F.lit(0)).withColumn(bucket, cut("_t")))
-    # Step 2: latest right time of all strictly earlier buckets, per (key, bucket).
-    buckets = (r.groupBy(*by, bucket).agg(F.max("_t").alias("_bmax"))
-               .unionByName(l.select(*by, bucket).distinct().withColumn("_bmax", F.lit(None)
-                                                                       .cast("timestamp")))
+    r = (right.select(*by, F.col(right_time).alias("_t"), F.col(value or right_time).alias("_v"))
+         .where(F.col("_t").isNotNull()).withColumn("_side", F.lit(0)).withColumn(bucket, cut("_t")))
+    # Step 2: greatest value of all strictly earlier buckets, per (key, bucket).
+    buckets = (r.groupBy(*by, bucket).agg(F.max("_v").alias("_bmax"))
+               .unionByName(l.select(*by, bucket).distinct(), allowMissingColumns=True)
                .groupBy(*by, bucket).agg(F.max("_bmax").alias("_bmax")))
     bw = Window.partitionBy(*by).orderBy(bucket).rangeBetween(Window.unboundedPreceding, -1)
     carry = buckets.withColumn("_carry", F.max("_bmax").over(bw)).select(*by, bucket, "_carry")
@@ -48,7 +47,7 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, by: list[str], left_t
     both = l.unionByName(r, allowMissingColumns=True)
     w = (Window.partitionBy(*by, bucket).orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, 0))
-    within = both.withColumn("_within", F.max(F.when(F.col("_side") == 0, F.col("_t"))).over(w))
+    within = both.withColumn("_within", F.max("_v").over(w))
     found = (within.where(F.col("_side") == 1).join(carry, [*by, bucket], "left")
              .withColumn(out, F.greatest("_within", "_carry")))
     return found.select(*lcols, out)

@@ -1,6 +1,9 @@
-"""Addresses shared by subscriber keys (made-up rows)."""
+"""Addresses shared by subscriber keys, the people behind them, and their erasure (made-up rows)."""
 
+from sendready import jobs
+from sendready.plans.people import erase_deleted, resolve_people
 from sendready.plans.subscribers import shared_email_keys
+from sendready.sources.tables import DataSet
 
 SUBSCRIBERS = "subscriber_key string, email string, _deleted boolean"
 
@@ -10,3 +13,49 @@ def test_blank_addresses_are_not_shared(spark):
             ("F", "x@Y", False), ("G", "x@y", None)]
     got = shared_email_keys(spark.createDataFrame(rows, SUBSCRIBERS)).collect()
     assert [(r.email_norm, r.n_keys, r.subscriber_keys) for r in got] == [("x@y", 2, ["E", "F"])]
+
+
+def test_a_person_is_a_chain_of_shared_addresses(spark):
+    schema = "subscriber_key string, email string, status string, _deleted boolean"
+    chain = [(f"K{i:02d}", f"{i + step}@x ", "UNSUBSCRIBED" if i == 17 else "active", False) for i in range(40) for step in (0, 1)]
+    crowd = [(f"Z{i:03d}", "Shared@X", None, False) for i in range(300)]
+    alone = [("A", None, "active", False), ("A", " ", "active", False), ("B", "0@x", "active", True), (None, "1@x", "active", False)]
+    subscribers = spark.createDataFrame(chain + crowd + alone, schema)
+    audience = spark.createDataFrame([("C", "shared@x", None, False), ("A", "0@x", None, None)], schema)
+    got = {r.subscriber_key: tuple(r)[1:] for r in resolve_people(subscribers, audience).collect()}
+    assert len(got) == 40 + 300 + 2
+    assert {got[f"K{i:02d}"] for i in range(40)} == {("K00", 40, 41, False, True), ("K00", 40, 41, True, True)}
+    assert {got[f"Z{i:03d}"] for i in range(300)} | {got["C"]} == {("C", 301, 1, False, False)}
+    assert got["A"] == ("A", 1, 0, False, False)
+
+
+def test_erasing_again_finds_nobody(spark, odd, tmp_path):
+    names = ["subscribers", "campaign_audience", "audience_export", "engagement_events"]
+    before = {name: getattr(DataSet(spark, odd), name) for name in names}
+    kept, removed = erase_deleted(before)
+    sums = removed.groupBy().sum().first()
+    for name, df in kept.items():
+        gone = before[name].exceptAll(df)
+        assert df.exceptAll(before[name]).count() == 0 and gone.count() == before[name].count() - df.count()
+        assert gone.count() <= sums[f"sum({name})"]
+    assert sums["sum(subscribers)"] > 0
+    assert erase_deleted(kept)[1].count() == 0
+
+
+def test_nameless_rows_go_by_an_address_that_only_erased_people_have(spark):
+    subscribers = spark.createDataFrame([(" A ", "a@x", True), ("A", "both@x", True), ("B", "Both@X", False), ("C", "a@X ", True),
+                                         ("D", "d@x", None)], "subscriber_key string, email string, _deleted boolean")
+    audience = spark.createDataFrame([(None, "A@x"), (" ", "both@x"), ("", "a@x"), ("B", "a@x"), ("A", "other@x"), (None, None)],
+                                     "subscriber_key string, email string")
+    events = audience.select("subscriber_key")
+    kept, removed = erase_deleted({"subscribers": subscribers, "campaign_audience": audience, "audience_export": audience.limit(0),
+                                   "engagement_events": events})
+    assert {tuple(r) for r in removed.collect()} == {("A", 2, 3, 0, 1), ("C", 1, 2, 0, 0)}
+    assert {tuple(r) for r in kept["campaign_audience"].collect()} == {(" ", "both@x"), ("B", "a@x"), (None, None)}
+    assert kept["engagement_events"].count() == 5
+
+
+def test_lists_of_missed_and_uncleared_people(spark, small, tmp_path):
+    counts = jobs.reconcile_deliveries(spark, small, str(tmp_path / "lists")).groupBy().sum("missed", "uncleared").first()
+    listed = spark.read.parquet(str(tmp_path / "lists")).groupBy("outcome").count().collect()
+    assert {r.outcome: r["count"] for r in listed} == {"missed": counts[0], "uncleared": counts[1]}
