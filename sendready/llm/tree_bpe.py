@@ -88,17 +88,13 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     with open(ranks_file, "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())
 
-    @pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @pandas_udf("tokens binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = _coder(ranks.value)
         for texts in batches:
-            yield pd.Series([_coder(ranks.value).encode(t).tobytes() for t in texts], dtype=object)
-
-    @pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for tokens in batches:
-            yield pd.Series([_coder(ranks.value).decode(np.frombuffer(t, TOKEN)) for t in tokens], dtype=object)
-    coded = docs.select("doc_id", encode(text_or_empty(F.col("text"))).alias("tokens"))
-    return coded.select("doc_id", "tokens", decode("tokens").alias("decoded"))
+            tokens = [coder.encode(t) for t in texts]
+            yield pd.DataFrame({"tokens": [t.tobytes() for t in tokens], "decoded": [coder.decode(t) for t in tokens]}, dtype=object)
+    return docs.select("doc_id", code(text_or_empty(F.col("text"))).alias("coded")).select("doc_id", "coded.tokens", "coded.decoded")
 
 
 def token_count(tokens: Column) -> Column:
