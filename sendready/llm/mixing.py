@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sendready.llm.row_keys import free_name
+
 
 def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Add ``weight`` to a table of one row per source: sources in code-point order, the
@@ -89,8 +91,9 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: fl
 
 def take_copies(docs: DataFrame, mixed: DataFrame, size: Column) -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` says; ``size`` is what it was sized by."""
-    plan = mixed.where(F.col("copies") > 0).select(F.struct("doc_id", "source", "size", "copies").alias("_mix"))
-    same = (docs["doc_id"].eqNullSafe(F.col("_mix.doc_id")) & docs["source"].eqNullSafe(F.col("_mix.source"))
-            & (size == F.col("_mix.size")))
-    return (docs.join(plan, same).withColumn("_mix", F.explode(F.sequence(F.lit(1), F.col("_mix.copies"))))
+    mix = free_name(docs, "mix")
+    plan = mixed.where(F.col("copies") > 0).select(F.struct("doc_id", "source", "size", "copies").alias(mix))
+    same = (docs["doc_id"].eqNullSafe(F.col(f"{mix}.doc_id")) & docs["source"].eqNullSafe(F.col(f"{mix}.source"))
+            & (size == F.col(f"{mix}.size")))
+    return (docs.join(plan, same).withColumn(mix, F.explode(F.sequence(F.lit(1), F.col(f"{mix}.copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

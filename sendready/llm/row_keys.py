@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 SENT_KEYS = 1_000_000
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a key of doc_id and a hash of the text that no two rows share.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_keys(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a column ``key``, made of doc_id and a hash of the text, that no two rows share.
 
     Of rows that agree on both, one stays: the smallest by its other columns."""
-    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    repeated = (keyed.groupBy("_row").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-                .select(F.col("_row").alias("_repeated")).checkpoint())
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    other = free_name(docs, "repeated")
+    repeated = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                .select(F.col(key).alias(other)).checkpoint())
     n = repeated.count()
     if not n:
         return keyed
     if n <= SENT_KEYS:
         repeated = F.broadcast(repeated)
-    again = keyed["_row"] == F.col("_repeated")
+    again = keyed[key] == F.col(other)
     row = F.struct(*[F.col(f"`{c}`") for c in keyed.columns])
-    one_each = keyed.join(repeated, again, "left_semi").groupBy("_row").agg(F.min(row).alias("row")).select("row.*")
+    one_each = keyed.join(repeated, again, "left_semi").groupBy(key).agg(F.min(row).alias("kept")).select("kept.*")
     return keyed.join(repeated, again, "left_anti").unionByName(one_each)

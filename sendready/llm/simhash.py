@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from sendready.llm.grouping import whole_groups
-from sendready.llm.row_keys import with_row_keys
+from sendready.llm.row_keys import free_name, with_row_keys
 from sendready.llm.words import text_or_empty
 from sendready.operators.components import connected_components
 
@@ -163,8 +163,9 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits:
     """The rows of ``docs`` without those that have a near-duplicate of smaller doc_id in their
     group; all columns stay.  Every row is judged on its own: one with a doc_id is kept before
     those without, and rows that share a doc_id are ordered by a hash of their text."""
-    keyed = with_row_keys(docs)
-    key = F.struct(F.col("_row.doc_id").isNull().alias("no_id"), F.col("_row").alias("row"))
+    row, other = free_name(docs, "row"), free_name(docs, "extra")
+    keyed = with_row_keys(docs, row)
+    key = F.struct(F.col(f"{row}.doc_id").isNull().alias("no_id"), F.col(row).alias("row"))
     groups = near_duplicate_groups(keyed.select(key.alias("doc_id"), "text"), words_per_shingle, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.row").alias("_extra"))
-    return keyed.join(extra, F.col("_row") == F.col("_extra"), "left_anti").drop("_row")
+    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.row").alias(other))
+    return keyed.join(extra, F.col(row) == F.col(other), "left_anti").drop(row)
