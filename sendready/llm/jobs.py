@@ -83,7 +83,7 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the lines that repeat an earlier line up to one word."""
+    """Per document, the lines that repeat an earlier line up to a few words."""
     return line_dedup.repeated_lines(read(spark, sf_dir, "documents"))
 
 
