@@ -54,18 +54,18 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learn from the labelled documents that are not held out."""
-    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score of every distinct text, learned from the labels of documents that are not held out."""
+    return toxicity.score_texts(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    score = toxicity.toxicity_scorer(spark, toxicity_model(docs, read(spark, sf_dir, "labels")))
-    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    scores = toxicity_scores(docs, read(spark, sf_dir, "labels"))
+    return (docs.select("doc_id", toxicity.text_key(F.col("text")).alias("key")).join(scores.hint("merge"), "key")
+            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
 def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

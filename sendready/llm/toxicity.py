@@ -1,176 +1,160 @@
 """Score texts for toxicity with two Kneser-Ney word models, one per label.
 
-Both models learn from all labelled texts.  Each discounts its word counts and falls back to
-backoff counts that both share: in how many different contexts a word was seen at all.  A rare
-expression thus says little about either label.  Along a text, the difference of the models'
-log-likelihoods is averaged over the whole text and over its most toxic passages of a few words
-each, so length neither hides an insult nor makes one; a logistic curve, fitted on labelled
-texts that the counts leave out, turns this evidence into a score.
-
-Words are counted in hashed tables of a fixed size, so the model's size does not depend on the
-corpus.  Equal rows give equal counts whatever their order or grouping.
+Each model discounts the counts of its words and falls back to backoff counts that both share:
+how many different words stand before a word in the whole corpus.  A rare expression
+thus says little about either label.  Along a text, the difference of the models' log-likelihoods
+is averaged over all words and over the few most toxic ones, so length neither hides an insult nor
+makes one; a logistic curve, fitted on labelled texts that the counts leave out, turns this
+evidence into a score.
+
+The counts are a table with a row for each word of the corpus.  Words frequent enough to be few
+are sent to all workers; the others are looked up by a join.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from sendready.llm.row_keys import maybe_among
 from sendready.llm.words import text_or_empty
 
-LETTERS = re.compile(r"[^\W\d_]+")
-WORD_SLOTS = 1 << 21
 DISCOUNT = 0.75
-SHARED_WEIGHT = 0.1  # of the shared backoff counts against a model's own
-TOP_WORDS = (1, 2, 3, 5)  # sizes of the passages: a text's most telling words
-BLOCKS = 64
+SHARED_WEIGHT = 0.1  # of the shared backoff counts; in proportion to a model's size, so a word neither has seen is neutral
+#: Standard error of the number of different words before a word (few ones are counted almost exactly).
+CONTEXT_ERROR = 0.15
+#: A word is sent to all workers if it makes up one in so many words of the corpus; so there are never more of them.
+SENT_WORDS = 2_000_000
+TOP_WORDS = (1, 2, 3, 5)  # how many of a text's most toxic words are averaged
 #: At most about so many labelled texts fit the logistic curve; the counts use all others.
 CALIBRATION_TEXTS = 20_000
 
 
-class _WordSlots(dict):
-    """Word to slot, remembered for the words met so far."""
+def text_key(text: Column) -> Column:
+    """96 bits that tell texts apart; a missing text is an empty one."""
+    return F.struct(F.xxhash64(text_or_empty(text)).alias("long"), F.hash(text_or_empty(text)).alias("short"))
 
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        slot = self[word] = zlib.crc32(word.encode()) % WORD_SLOTS
-        return slot
 
+def plain_words(text: Column) -> Column:
+    """A text's runs of letters in lower case, with a space between them."""
+    return F.trim(F.regexp_replace(F.lower(text_or_empty(text)), r"\P{L}+", " "))
 
-def _slots(text: str, known: _WordSlots) -> np.ndarray:
-    words = LETTERS.findall(text.lower())
-    return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
 
+def count_words(labelled: DataFrame) -> DataFrame:
+    """``word``, how often it stands in ``ordinary`` and in ``toxic`` texts of (text, toxic 0 or 1), and
+    ``contexts``: how many different words stand before it (the start of a text counts as one)."""
+    words = F.split(plain_words(F.col("text")), " ")
+    before = F.concat(F.array(F.lit("")), F.slice(words, F.lit(1), F.size(words) - 1))
+    return (labelled.select("toxic", F.explode(F.arrays_zip(words.alias("word"), before.alias("before"))).alias("pair"))
+            .where(F.col("pair.word") != "").groupBy("pair.word")
+            .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"),
+                 F.approx_count_distinct("pair.before", CONTEXT_ERROR).alias("contexts")))
 
-def _empty_counts() -> dict[str, np.ndarray]:
-    """``words`` by label; ``before``: one bit for each of 64 groups of preceding words."""
-    return {"words": np.zeros((2, WORD_SLOTS), np.int64), "before": np.zeros((1, WORD_SLOTS), np.uint64)}
 
+def compare_models(counts: DataFrame) -> DataFrame:
+    """``word``, ``ratio`` (log of how much likelier the toxic model finds it than the ordinary one)
+    and ``frequent`` (whether it is one of at most SENT_WORDS words)."""
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
 
-def _packed(tables: Iterator[tuple[str, int, np.ndarray]]) -> pd.DataFrame:
-    return pd.DataFrame([(name, block, zlib.compress(part.tobytes(), 1)) for name, block, part in tables],
-                        columns=["name", "block", "data"])
+    def discounted(count: Column) -> Column:
+        return F.greatest(count - DISCOUNT, F.lit(0.0))
+    sums = counts.agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"), F.sum("contexts").alias("contexts"),
+                      F.sum(discounted(ordinary)).alias("ordinary_kept"), F.sum(discounted(toxic)).alias("toxic_kept")).first()
+    if not sums.ordinary or not sums.toxic:  # one label alone tells nothing
+        return counts.select("word", F.lit(0.0).alias("ratio"), F.lit(False).alias("frequent"))
 
+    def likelihood(count: Column, size: int, kept: float) -> Column:
+        shared = SHARED_WEIGHT * size / (sums.ordinary + sums.toxic)
+        return (discounted(count) + shared * F.col("contexts")) / (kept + shared * sums.contexts)
+    ratio = F.log(likelihood(toxic, sums.toxic, sums.toxic_kept) / likelihood(ordinary, sums.ordinary, sums.ordinary_kept))
+    return counts.select("word", ratio.alias("ratio"),
+                         ((ordinary + toxic) * SENT_WORDS >= sums.ordinary + sums.toxic).alias("frequent"))
 
-def _unpacked(name: str, data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), dtype=np.int64 if name == "words" else np.uint64)
 
+def _look_up_frequent(words: DataFrame):
+    """A column function: plain words to their number, the sum and the highest ratios of the frequent ones, and the others."""
+    frequent = words.where("frequent").select("word", "ratio").toPandas()
+    shipped = words.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"], frequent["ratio"])))
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of a partition's texts, one row per table and block."""
-    counts, known = _empty_counts(), _WordSlots()
-    for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            slots = _slots(text, known)
-            np.add.at(counts["words"][toxic], slots, 1)
-            group = np.left_shift(np.uint64(1), (slots[:-1] % 64).astype(np.uint64))
-            np.bitwise_or.at(counts["before"][0], slots[1:], group)
-    yield _packed((name, i, part) for name, table in counts.items()
-                  for i, part in enumerate(np.split(table, BLOCKS, axis=1)))
-
-
-def _merge_blocks(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Merge the rows of each (name, block); a partition holds all rows of its blocks."""
-    merged: dict[tuple[str, int], np.ndarray] = {}
-    for batch in rows:
-        for name, block, data in zip(batch["name"], batch["block"], batch["data"]):
-            part = _unpacked(name, data)
-            have = merged.get((name, block), np.zeros_like(part))
-            merged[name, block] = have + part if name == "words" else have | part
-    yield _packed((name, block, part) for (name, block), part in merged.items())
-
-
-@dataclass
-class ToxicityModel:
-    """By word slot, the log of how much likelier the toxic model finds the word; the curve."""
-
-    ratio: np.ndarray
-    weights: np.ndarray
-
-    def evidence(self, text: str, known: _WordSlots) -> list[float]:
-        """Log-likelihood ratio per word: of the whole text, then of its passages; log length."""
-        slots = _slots(text, known)
-        if not len(slots):
-            return [0.0] * (len(TOP_WORDS) + 2)
-        ratio = self.ratio[slots]
-        top = np.sort(np.partition(ratio, -min(len(ratio), TOP_WORDS[-1]))[-TOP_WORDS[-1]:])[::-1]
-        return [float(ratio.mean()), *(float(top[:n].mean()) for n in TOP_WORDS), float(np.log(len(ratio)))]
-
-    def score(self, text: str, known: _WordSlots) -> float:
-        z = float(np.dot(self.weights, [1.0, *self.evidence(text, known)]))
-        return 1.0 / (1.0 + float(np.exp(-np.clip(z, -30, 30))))
-
-
-def _log_ratio(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """Toxic over ordinary probability of every word slot, as a logarithm."""
-    words = counts["words"].astype(float)
-    size = words.sum(axis=1, keepdims=True) + 1.0
-    free = 64.0 - np.minimum(np.bitwise_count(counts["before"]), 63)
-    contexts = -64.0 * np.log(free / 64.0) + 1e-3  # linear counting of distinct contexts
-    parts = np.maximum(words - DISCOUNT, 0) + SHARED_WEIGHT * size / size.sum() * contexts
-    p = parts / parts.sum(axis=1, keepdims=True)
-    return np.log(p[1] / p[0]).astype(np.float32)
-
-
-def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps on standardised features, with a ridge."""
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-    x = np.column_stack([np.ones(len(features)), (features - mean) / scale])
+    @pandas_udf("n long, sum double, top array<double>, others string")
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ratios = shipped.value
+        for texts in batches:
+            rows = []
+            for text in texts:
+                found = text.split()
+                known = np.fromiter(map(ratios.get, found, repeat(np.nan)), dtype=float, count=len(found))
+                others = " ".join(found[i] for i in np.flatnonzero(np.isnan(known)))
+                known = known[~np.isnan(known)]
+                most = min(len(known), TOP_WORDS[-1])
+                top = np.partition(known, len(known) - most)[len(known) - most:] if most else known
+                rows.append((len(found), float(known.sum()), top, others))
+            yield pd.DataFrame(rows, columns=["n", "sum", "top", "others"])
+    return look_up
+
+
+def text_evidence(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``key`` and ``evidence`` of every distinct text: mean ratio of all words, of the most toxic
+    ones, and the log of the length; zeros for a text without words.  Words that are not in
+    ``words`` have the ratio 0."""
+    look_up = _look_up_frequent(words)
+    seen = (docs.select(text_key(F.col("text")).alias("key"), look_up(plain_words(F.col("text"))).alias("found"))
+            .groupBy("key").agg(F.any_value("found").alias("found")).select("key", "found.*").checkpoint())
+    rare = (seen.where(F.col("others") != "").select("key", F.explode(F.split("others", " ")).alias("word"))
+            .join(words.where(~F.col("frequent")).hint("merge"), "word")
+            .groupBy("key").agg(F.sum("ratio").alias("rare_sum"), F.collect_list("ratio").alias("rare")))
+    none = F.array().cast("array<double>")
+    top = F.slice(F.sort_array(F.concat("top", F.coalesce("rare", none)), asc=False), 1, TOP_WORDS[-1])
+    n = F.greatest("n", F.lit(1))
+
+    def mean_of(k: int) -> Column:
+        return F.aggregate(F.slice("top", 1, k), F.lit(0.0), lambda a, b: a + b) / F.least(n, F.lit(k))
+    return (seen.join(rare.hint("merge"), "key", "left")
+            .select("key", "n", (F.col("sum") + F.coalesce("rare_sum", F.lit(0.0))).alias("sum"), top.alias("top"))
+            .select("key", F.array(F.col("sum") / n, *map(mean_of, TOP_WORDS), F.log(n.cast("double"))).alias("evidence")))
+
+
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton steps on standardised evidence, with a ridge; ``rows`` weighs each line."""
+    mean, scale = evidence.mean(axis=0), evidence.std(axis=0) + 1e-9
+    x = np.column_stack([np.ones(len(evidence)), (evidence - mean) / scale])
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(w)), x.T @ (toxic - p) - w)
+        w = w + np.linalg.solve((x.T * (rows * p * (1 - p))) @ x + np.eye(len(w)), x.T @ (rows * (toxic - p)) - w)
     slopes = w[1:] / scale
     return np.concatenate([[w[0] - slopes @ mean], slopes])
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from (text, toxic 0 or 1).  Rows without a label are left out, missing texts are
-    empty.  A fifth of the texts by hash, at most about CALIBRATION_TEXTS, fits the curve; all
-    others are counted.  If the sample lacks one of the labels, every text counts as ordinary."""
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select(
-        text_or_empty(F.col("text")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    n = rows.count()
-    fold = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    held = int(1_000_000 * min(0.2, CALIBRATION_TEXTS / max(n, 1)))
-    merged = (rows.where(fold >= held).mapInPandas(_count, "name string, block int, data binary")
-              .repartition("name", "block").mapInPandas(_merge_blocks, "name string, block int, data binary"))
-    counts = _empty_counts()
-    for name, block, data in merged.toLocalIterator():
-        part = _unpacked(name, data).reshape(len(counts[name]), -1)
-        counts[name][:, block * part.shape[1]:(block + 1) * part.shape[1]] = part
-    model = ToxicityModel(_log_ratio(counts), np.array([-1.0] + [0.0] * (len(TOP_WORDS) + 2)))
-    shipped = rows.sparkSession.sparkContext.broadcast(model)
-
-    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _WordSlots()
-        for batch in batches:
-            yield pd.DataFrame({"x": [shipped.value.evidence(t, known) for t in batch["text"]], "toxic": batch["toxic"]})
-
-    sample = rows.where(fold < held).mapInPandas(evidence, "x array<double>, toxic int").toPandas()
-    toxic = sample["toxic"].to_numpy(dtype=float)
-    if toxic.any() and not toxic.all():
-        model.weights = _fit_curve(np.array(sample["x"].tolist()), toxic)
-    return model
-
-
-def toxicity_scorer(spark, model: ToxicityModel):
-    """A column function: text to its score from 0 to 1.  Missing and empty texts get the
-    score of no evidence."""
-    shipped = spark.sparkContext.broadcast(model)
-
-    @pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _WordSlots()
-        for texts in batches:
-            yield pd.Series([shipped.value.score(t, known) for t in texts], dtype=float)
-    return lambda text: score(text_or_empty(text))
+def score_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key`` (see ``text_key``) and ``score`` from 0 to 1 of every distinct text of (doc_id, text).
+
+    ``labels`` has (doc_id, toxic 0 or 1); other labels and documents without one teach nothing.  Up
+    to a fifth of the texts, chosen by hash, fits the curve, each once with the number of its rows;
+    the counts use all others.  Rows that share a doc_id share its labels.  Missing
+    and empty texts get the score of no evidence.  If one of the labels is missing, all scores
+    are below 0.5."""
+    docs = docs.select("doc_id", "text")
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    fold = F.pmod(text_key(F.col("text"))["long"], F.lit(1_000_000))
+    held = int(1_000_000 * min(0.2, CALIBRATION_TEXTS / max(labels.count(), 1)))
+    label_keys = labels.select(F.col("doc_id").alias("id"), "toxic", F.xxhash64("doc_id").alias("hash"))
+    labelled = (maybe_among(docs.where(fold >= held).withColumn("hash", F.xxhash64("doc_id")), label_keys)
+                .join(label_keys.select("id", "toxic").hint("merge"), F.col("doc_id") == F.col("id")))
+    words = compare_models(count_words(labelled).checkpoint()).checkpoint()
+    evidence = text_evidence(docs, words).checkpoint()
+
+    sample = (docs.where(fold < held).select("doc_id", text_key(F.col("text")).alias("key"))
+              .join(labels.hint("merge"), "doc_id").groupBy("key", "toxic").count()
+              .join(evidence, "key").select("evidence", "toxic", "count").toPandas())
+    weights = np.array([-1.0] + [0.0] * (len(TOP_WORDS) + 2))
+    if sample["toxic"].nunique() == 2:
+        weights = fit_curve(np.array(sample["evidence"].tolist()), sample["toxic"].to_numpy(float), sample["count"].to_numpy(float))
+    z = sum((F.col("evidence")[i] * float(w) for i, w in enumerate(weights[1:])), F.lit(float(weights[0])))
+    return evidence.select("key", (1 / (1 + F.exp(-z))).alias("score"))

@@ -1,6 +1,7 @@
 """Mixing, URL rules, toxicity and secrets against plain versions on rows made up here."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -95,8 +96,15 @@ def test_mined_url_rules_must_hold_on_other_urls(spark):
     assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, mined, {}, others).collect()} == {1: "block", 2: "allow"}
 
 
-def test_toxicity_learns_insults_and_ignores_length(spark):
+def toxicity_scores(docs, labels) -> dict:
+    scores = toxicity.score_texts(docs, labels)
+    keyed = docs.select("doc_id", "text", toxicity.text_key(F.col("text")).alias("key"))
+    return {(r.doc_id, r.text): r.score for r in keyed.join(scores, "key", "left").collect()}
+
+
+def test_toxicity_learns_insults_and_ignores_length(spark, monkeypatch):
     rng = random.Random(1)
+    monkeypatch.setattr(toxicity, "SENT_WORDS", 300)  # most words, insults among them, are looked up by the join
 
     def text(toxic: bool) -> str:
         """Random made-up words, with a few made-up insults if toxic."""
@@ -104,18 +112,43 @@ def test_toxicity_learns_insults_and_ignores_length(spark):
         for _ in range(3 if toxic else 0):
             words.insert(rng.randrange(len(words)), rng.choice(["Zzbad!", "zzfoul", "ZZROTTEN"]))
         return " ".join(words)
-    rows = [(text(i % 5 == 0), int(i % 5 == 0)) for i in range(3000)]
-    model = toxicity.train_toxicity(spark.createDataFrame([*rows[:2500], (None, 0), ("x", None)], "text string, toxic int"))
-    held = spark.createDataFrame([*rows[2500:], (None, 0), ("", 0)], "text string, toxic int")
-    scored = held.withColumn("score", toxicity.toxicity_scorer(spark, model)(F.col("text"))).collect()
-    assert all(0 <= r.score <= 1 for r in scored)
-    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) / len(scored) > 0.95
+    rows = [(i, text(i % 5 == 0)) for i in range(3000)]
+    odd = [(3000, None), (3001, ""), (3002, "12 !?"), (None, "zzfoul zzbad"), (2999, rows[2999][1]), (3003, "unseenword " * 50_000)]
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string")
+    labels = [(i, int(i % 5 == 0)) for i in range(2500)] + [(3000, 0), (3002, None), (None, 1), (9999, 1)]
+    scores = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert len(scores) == 3005 and all(0 <= s <= 1 for s in scores.values())
+    assert sum((scores[row] >= 0.5) == (row[0] % 5 == 0) for row in rows[2500:]) / 500 > 0.95
+    assert scores[3000, None] == scores[3001, ""] == scores[3002, "12 !?"] < 0.5 <= scores[None, "zzfoul zzbad"]
 
 
 def test_toxicity_without_labels_calls_nothing_toxic(spark):
-    model = toxicity.train_toxicity(spark.createDataFrame([], "text string, toxic int"))
-    docs = spark.createDataFrame([("any text",)], "text string")
-    assert docs.select(toxicity.toxicity_scorer(spark, model)(F.col("text"))).first()[0] < 0.5
+    docs, labels = spark.createDataFrame([(1, "any text")], "doc_id long, text string"), "doc_id long, toxic int"
+    for known in ([], [(1, 0)], [(1, 1)]):
+        assert toxicity_scores(docs, spark.createDataFrame(known, labels))[1, "any text"] < 0.5
+    assert toxicity.score_texts(docs.limit(0), spark.createDataFrame([], labels)).count() == 0
+
+
+def test_word_models_equal_plain_ones(spark):
+    rng = random.Random(5)
+    rows = [(" ".join(rng.choices(["Ab", "cd,", "é", "x1y", "the", "the"], k=rng.randint(0, 12))), rng.randint(0, 1)) for _ in range(60)]
+    got = {r.word: r for r in toxicity.count_words(spark.createDataFrame(rows, "text string, toxic int")).collect()}
+    counts, before = ({}, {}), {}
+    for text, toxic in rows:
+        last = ""
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            counts[toxic][word] = counts[toxic].get(word, 0) + 1
+            before.setdefault(word, set()).add(last)
+            last = word
+    assert {w: (r.ordinary, r.toxic) for w, r in got.items()} == {w: (counts[0].get(w, 0), counts[1].get(w, 0)) for w in before}
+    assert all(abs(got[w].contexts - len(before[w])) <= 1 for w in before)
+
+    def likelihood(word: str, label: int) -> float:
+        size, both = sum(counts[label].values()), sum(map(sum, (c.values() for c in counts)))
+        parts = {w: max(counts[label].get(w, 0) - 0.75, 0) + 0.1 * size / both * got[w].contexts for w in before}
+        return parts[word] / sum(parts.values())
+    ratios = toxicity.compare_models(spark.createDataFrame(list(got.values()))).collect()
+    assert {r.word: r.ratio for r in ratios} == pytest.approx({w: math.log(likelihood(w, 1) / likelihood(w, 0)) for w in before})
 
 
 #: Credentials made up for the tests.
