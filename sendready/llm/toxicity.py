@@ -13,8 +13,9 @@ are sent to all workers; the others are looked up by a join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,9 @@ SHARED_WEIGHT = 0.1  # of the shared backoff counts; in proportion to a model's
 #: Standard error of the number of different words before a word (few ones are counted almost exactly).
 CONTEXT_ERROR = 0.15
 #: A word is sent to all workers if it makes up one in so many words of the corpus; so there are never more of them.
-SENT_WORDS = 2_000_000
+SENT_WORDS = 4_000_000
+#: Size of the table that tells workers which of the other words the models may know: 2**20 numbers of 64 bits.
+KNOWN_WORDS = 1 << 20
 TOP_WORDS = (1, 2, 3, 5)  # how many of a text's most toxic words are averaged
 #: At most about so many labelled texts fit the logistic curve; the counts use all others.
 CALIBRATION_TEXTS = 20_000
@@ -78,19 +81,31 @@ def compare_models(counts: DataFrame) -> DataFrame:
 
 
 def _look_up_frequent(words: DataFrame):
-    """A column function: plain words to their number, the sum and the highest ratios of the frequent ones, and the others."""
+    """A column function: plain words to their number, the sum and the highest ratios of the frequent
+    ones, and the others that the models know.  A few unknown ones stay among these."""
     frequent = words.where("frequent").select("word", "ratio").toPandas()
-    shipped = words.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"], frequent["ratio"])))
+    place = F.crc32("word")  # its last 20 bits choose the number, its first 6 the bit
+    rare = (words.where(~F.col("frequent")).groupBy((place % KNOWN_WORDS).cast("int").alias("at"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(place, 26).cast("int"))).alias("bits"))
+            .toPandas())
+    known_words = np.zeros(KNOWN_WORDS, dtype=np.int64)
+    known_words[rare["at"].to_numpy(dtype=int)] = rare["bits"].to_numpy(dtype=np.int64)
+    shipped = words.sparkSession.sparkContext.broadcast((dict(zip(frequent["word"], frequent["ratio"])), known_words))
+
+    def maybe_known(found: list[str]) -> Iterator[str]:
+        places = np.fromiter((zlib.crc32(word.encode()) for word in found), dtype=np.int64, count=len(found))
+        bits = shipped.value[1][places % KNOWN_WORDS] >> (places >> 26) & 1
+        return compress(found, bits)
 
     @pandas_udf("n long, sum double, top array<double>, others string")
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ratios = shipped.value
+        ratios = shipped.value[0]
         for texts in batches:
             rows = []
             for text in texts:
                 found = text.split()
                 known = np.fromiter(map(ratios.get, found, repeat(np.nan)), dtype=float, count=len(found))
-                others = " ".join(found[i] for i in np.flatnonzero(np.isnan(known)))
+                others = " ".join(maybe_known(list(compress(found, np.isnan(known)))))
                 known = known[~np.isnan(known)]
                 most = min(len(known), TOP_WORDS[-1])
                 top = np.partition(known, len(known) - most)[len(known) - most:] if most else known
