@@ -32,8 +32,8 @@ SHARED_WEIGHT = 0.1  # of the shared backoff counts; in proportion to a model's
 CONTEXT_ERROR = 0.15
 #: A word is sent to all workers if it makes up one in so many words of the corpus; so there are never more of them.
 SENT_WORDS = 2_000_000
-#: Size of the table that tells workers which of the other words the models may know: 2**20 numbers of 64 bits.
-KNOWN_WORDS = 1 << 20
+#: Size of the table that tells workers which of the other words the models may know: 2**18 numbers of 64 bits.
+KNOWN_WORDS = 1 << 18
 TOP_WORDS = (1, 2, 3, 5)  # how many of a text's most toxic words are averaged
 #: At most about so many labelled texts fit the logistic curve; the counts use all others.
 CALIBRATION_TEXTS = 20_000
@@ -84,7 +84,7 @@ def _look_up_frequent(words: DataFrame):
     """A column function: plain words to their number, the sum and the highest ratios of the frequent
     ones, and the others that the models know.  A few unknown ones stay among these."""
     frequent = words.where("frequent").select("word", "ratio").toPandas()
-    place = F.crc32("word")  # its last 20 bits choose the number, its first 6 the bit
+    place = F.crc32("word")  # its last 18 bits choose the number, its first 6 the bit
     rare = (words.where(~F.col("frequent")).groupBy((place % KNOWN_WORDS).cast("int").alias("at"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(place, 26).cast("int"))).alias("bits"))
             .toPandas())
