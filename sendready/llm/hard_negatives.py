@@ -5,24 +5,22 @@ between the centre and a member, bounds the row's inner product with every membe
 cluster sorts the candidates by that bound once, and all its members walk the same list.  A
 member stops when the bound of what is left certifies that nothing there can enter its result.
 
-The candidates are dealt into blocks, and a cluster's members carry what they found from block
-to block, a stripe of blocks in one task.  No task holds all anchors or all candidates.  Two walks
-are made: the first finds each anchor's positives, the second the negatives for each of them.
+The candidates are dealt into stripes and the anchors into parts; each pair of them is one unit of
+work and returns at most the best rows of that stripe.  No task holds all anchors or all candidates,
+and no machine is sent a whole table.  Two walks are made: the first finds each anchor's positives,
+the second the negatives for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 #: At most about so many anchors teach the centres of the clusters.
 SAMPLE, CLUSTERS = 4_000, 8
-ANCHORS_TOGETHER, ROWS_PER_BLOCK, BLOCKS_PER_STRIPE = 2_048, 8_192, 8
+ANCHORS_TOGETHER, ROWS_PER_STRIPE = 8_192, 32_768
 STEP = 512  # candidates that a walk takes at a time
 NO_SCORE = 1 << 62
 
@@ -45,12 +43,9 @@ def learn_centres(anchors: DataFrame, n: int) -> np.ndarray:
     return centres
 
 
-def _pack(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per group of ``keys``; each of ``columns`` as the bytes of its whole numbers."""
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        packed = {c: [np.array(group[c].tolist(), dtype=np.int64).tobytes()] for c in columns}
-        return pd.DataFrame({**{k: [group[k].iloc[0]] for k in keys}, **packed})
-    return rows.groupBy(*keys).applyInPandas(pack, ", ".join([*[f"{k} int" for k in keys], *[f"{c} binary" for c in columns]]))
+def _matrix(lists: pd.Series) -> np.ndarray:
+    """Lists of equally many whole numbers as the rows of a matrix."""
+    return np.concatenate(lists.to_numpy()).astype(np.int64).reshape(len(lists), -1)
 
 
 class Members:
@@ -69,7 +64,7 @@ class Members:
         self.compared = 0
 
     def walk(self, ids: np.ndarray, labels: np.ndarray, x: np.ndarray) -> None:
-        """Bring the results up to date with a block of rows."""
+        """Bring the results up to date with more rows."""
         norms = np.linalg.norm(x.astype(float), axis=1)
         apart = np.arccos(np.clip(_directions(x) @ self.centre, -1, 1)) - self.widest
         bound = norms * np.cos(np.maximum(apart, 0))
@@ -84,14 +79,14 @@ class Members:
             if not len(walking):
                 return
             part = order[at:at + STEP]
-            scores = (own[walking] @ x[part].T).astype(np.int64)
+            scores = own[walking] @ x[part].T
             self.compared += scores.size
-            fits = (((labels[part] == self.labels[walking, None]) == self.same_label)
-                    & (ids[part] != self.ids[walking, None]))
             found = [self.best]
             for ask in range(self.least.shape[1]):
-                a, r = np.nonzero(fits & (scores >= self.least[walking, ask, None]) & (scores <= self.high[walking, ask, None]))
-                found.append(np.stack([walking[a] * self.least.shape[1] + ask, scores[a, r], ids[part[r]]]))
+                a, r = np.nonzero((scores >= self.least[walking, ask, None]) & (scores <= self.high[walking, ask, None]))
+                anchor, row, score = walking[a], part[r], scores[a, r].astype(np.int64)
+                fits = ((labels[row] == self.labels[anchor]) == self.same_label) & (ids[row] != self.ids[anchor])
+                found.append(np.stack([anchor * self.least.shape[1] + ask, score, ids[row]])[:, fits])
             if sum(f.shape[1] for f in found[1:]):
                 self._keep_best(np.concatenate(found, axis=1))
 
@@ -111,41 +106,29 @@ class Members:
 def _best_rows(rows: DataFrame, anchors: DataFrame, centres: np.ndarray, k: int, same_label: bool) -> DataFrame:
     """For each ask of ``anchors`` (vec_id, label, x, low, high) the ``k`` highest-scoring of ``rows``:
     anchor_id, ask (from 0), place (from 1), vec_id, score."""
-    n, n_anchors = rows.count(), anchors.count()
-    blocks, parts = max(1, -(-n // ROWS_PER_BLOCK)), max(1, -(-n_anchors // ANCHORS_TOGETHER))
-
-    @pandas_udf("int")
-    def nearest_centre(x: pd.Series) -> pd.Series:
-        return pd.Series((np.array(x.tolist(), dtype=float) @ centres.T).argmax(axis=1))
-
-    def dealt(seed: int, count: int):
-        return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(count)).cast("int")
-
-    groups = _pack(anchors.withColumns({"cluster": nearest_centre("x"), "part": dealt(1, parts)}), ["cluster", "part"],
-                   ["vec_id", "label", "x", "low", "high"]).withColumnsRenamed({"vec_id": "a_ids", "label": "a_labels", "x": "a_x"})
-    dealt_rows = _pack(rows.withColumn("block", dealt(2, blocks)), ["block"], ["vec_id", "label", "x"])
-    stripes = -(-blocks // BLOCKS_PER_STRIPE)
-    stripe = F.floor(F.col("block") / BLOCKS_PER_STRIPE).alias("stripe")
-    work = (groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(dealt_rows, "block")
-            .select("*", stripe).repartition(len(centres) * parts * stripes, "cluster", "part", "stripe")
-            .sortWithinPartitions("cluster", "part", "stripe"))
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        members, at = None, None
-        for batch in batches:
-            for r in batch.itertuples():
-                numbers = {c: np.frombuffer(getattr(r, c), np.int64) for c in
-                           ("a_ids", "a_labels", "a_x", "low", "high", "vec_id", "label", "x")}
-                if at != (r.cluster, r.part, r.stripe):
-                    if members is not None:
-                        yield members.result()
-                    members = Members(numbers["a_ids"], numbers["a_labels"], numbers["a_x"].reshape(len(numbers["a_ids"]), -1),
-                                      numbers["low"], numbers["high"], centres[r.cluster], k, same_label)
-                    at = r.cluster, r.part, r.stripe
-                members.walk(numbers["vec_id"], numbers["label"], numbers["x"].reshape(len(numbers["vec_id"]), -1))
-        if members is not None:
-            yield members.result()
-    found = work.mapInPandas(walk, "anchor_id long, ask int, vec_id long, score long")
+    stripes, parts = (max(1, -(-table.count() // size)) for table, size in ((rows, ROWS_PER_STRIPE), (anchors, ANCHORS_TOGETHER)))
+
+    def units(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+        """Each row falls to one stripe or part, and meets all of the other kind."""
+        dealt = table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+        return (dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+                .repartition(parts * stripes, "part", "stripe").groupBy("part", "stripe"))
+
+    def walk(asking: pd.DataFrame, stripe: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"anchor_id": [], "ask": [], "vec_id": [], "score": []}, dtype="int64")]
+        if len(asking) and len(stripe):
+            ids, labels, x = stripe["vec_id"].to_numpy(), stripe["label"].to_numpy(), _matrix(stripe["x"])
+            cluster = (_matrix(asking["x"]) @ centres.T).argmax(axis=1)
+            for c, own in asking.groupby(cluster):
+                members = Members(own["vec_id"].to_numpy(), own["label"].to_numpy(), _matrix(own["x"]),
+                                  _matrix(own["low"]), _matrix(own["high"]), centres[c], k, same_label)
+                members.walk(ids, labels, x)
+                found.append(members.result())
+        return pd.concat(found)
+    # Both tables may come from the same one; new columns keep them apart.
+    anchors = anchors.select(*[F.col(c).alias(c) for c in ("vec_id", "label", "x", "low", "high")])
+    found = (units(anchors, "part", parts, "stripe", stripes).cogroup(units(rows, "stripe", stripes, "part", parts))
+             .applyInPandas(walk, "anchor_id long, ask int, vec_id long, score long"))
     place = F.row_number().over(Window.partitionBy("anchor_id", "ask").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("place", place).where(F.col("place") <= k)
 

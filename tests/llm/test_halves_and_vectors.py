@@ -115,7 +115,7 @@ def plain_hard_negatives(rows: list[tuple], anchors: set[int]) -> set[tuple]:
 
 @pytest.mark.parametrize("largest", [60, 2 ** 26])  # exact in floating point, and only as whole numbers
 def test_hard_negatives_equal_a_full_scan(spark, monkeypatch, largest):
-    for name, value in {"ANCHORS_TOGETHER": 20, "ROWS_PER_BLOCK": 100, "BLOCKS_PER_STRIPE": 3, "STEP": 16}.items():
+    for name, value in {"ANCHORS_TOGETHER": 20, "ROWS_PER_STRIPE": 300, "STEP": 16}.items():
         monkeypatch.setattr(hard_negatives, name, value)
     rng = np.random.default_rng(6)
     kinds = rng.normal(size=(5, 8))
@@ -133,6 +133,15 @@ def test_hard_negatives_equal_a_full_scan(spark, monkeypatch, largest):
     assert hard_negatives.mine_hard_negatives(table, table.limit(0)).count() == 0
 
 
+def test_hard_negatives_never_send_vectors_to_every_machine(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ROWS_PER_STRIPE", 100)
+    rows = spark.range(400).selectExpr("id as vec_id", "cast(id % 3 as int) as label", "array(id % 17, id % 13) as x").checkpoint()
+    found = hard_negatives._best_rows(
+        rows, rows.where("vec_id % 10 = 0").selectExpr("*", "array(0L) as low", "array(1000L) as high"), np.eye(2), 5, True)
+    assert found.count() == 200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_members_stop_walking_once_certified():
     rng = np.random.default_rng(8)
     near, far = rng.normal([100, 0, 0], 3, size=(600, 3)), rng.normal([-100, 0, 0], 3, size=(6000, 3))
