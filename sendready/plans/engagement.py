@@ -20,6 +20,9 @@ from sendready.functions import DEFAULT_AS_OF, norm_event_type, utc_date
 from sendready.operators.audience import live_rows
 from sendready.operators.dedupe import first_by
 
+#: So many events are counted in one task, where each distinct one takes memory.
+EVENTS_PER_TASK = 1_000_000
+
 EVENT_COLUMNS = ["event_id", "subscriber_key", "event_type", "event_date", "campaign_id", "_synced"]
 
 
@@ -81,14 +84,18 @@ def audience_engagement_profile(audience: DataFrame, events: DataFrame,
 
 def top_engaged_subscribers(events: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` keys with the most distinct events (ties by key), ranked from 1."""
-    per_key = (events.where(F.col("subscriber_key").isNotNull()).groupBy("subscriber_key")
-               .agg(F.count_distinct("event_id").alias("events"),
-                    F.count_distinct("campaign_id").alias("campaigns")))
-    top = per_key.orderBy(F.desc("events"), F.asc("subscriber_key")).limit(n)
+    known = events.where(F.col("subscriber_key").isNotNull())
+    # Dealt out before they are counted, in tasks of a bounded size: no task holds more distinct events as the table grows.
+    tasks = max(1, -(-events.count() // EVENTS_PER_TASK))
+    seen = (known.select("subscriber_key", "event_id").repartition(tasks, "subscriber_key", "event_id").distinct())
+    top = (seen.groupBy("subscriber_key").agg(F.count("event_id").alias("events"))
+           .orderBy(F.desc("events"), F.asc("subscriber_key")).limit(n))
+    campaigns = (known.select("subscriber_key", "campaign_id").join(F.broadcast(top.select("subscriber_key")), "subscriber_key", "left_semi")
+                 .groupBy("subscriber_key").agg(F.count_distinct("campaign_id").alias("campaigns")))
     # At most n rows remain, so numbering them in one partition is bounded.
     w = Window.orderBy(F.desc("events"), F.asc("subscriber_key"))
-    return top.select(F.row_number().over(w).alias("rank"), "subscriber_key", "events",
-                      "campaigns")
+    return top.join(campaigns, "subscriber_key").select(F.row_number().over(w).alias("rank"), "subscriber_key", "events",
+                                                        "campaigns")
 
 
 def event_orphans(events: DataFrame, subscribers: DataFrame, campaigns: DataFrame) -> DataFrame:

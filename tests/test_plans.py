@@ -2,10 +2,12 @@
 partition, and filters and projections reach the scan."""
 
 import inspect
+import re
 
 import pytest
 
 from sendready import jobs
+from sendready.plans import engagement
 
 STREAMS = {"send_gate_stream", "freshness_stream", "engagement_events_stream_dedupe",
            "hourly_arrivals_stream", "sync_outcomes_stream", "publish_run_status_stream"}
@@ -63,3 +65,12 @@ def test_event_scan_reads_only_needed_columns(spark, small):
 def test_repair_aggregates_before_shuffling_by_key(spark, small):
     p = plan(jobs.repair_stats(spark, small))
     assert "partial_min" in p and "partial_max" in p
+
+
+def test_top_subscribers_count_events_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(engagement, "EVENTS_PER_TASK", 2, raising=False)
+    rows = [("e1", "a", "c1"), ("e1", "a", "c2"), ("e2", "a", None), ("e3", "b", "c1"), ("e3", "b", "c1"), ("e4", "b", "c1"),
+            (None, "z", None), ("e5", None, "c3")]
+    top = engagement.top_engaged_subscribers(spark.createDataFrame(rows, "event_id string, subscriber_key string, campaign_id string"))
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "a", 2, 2), (2, "b", 2, 1), (3, "z", 0, 0)]
+    assert re.search(r"hashpartitioning\(subscriber_key#\d+, event_id#\d+, 4\)", plan(top))
