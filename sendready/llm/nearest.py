op6_nearest_vectors: queries of a block are scored together

Symptom: Searching 51,282 vectors spent most of its CPU time in Python, 1301 seconds per GB of input.
Evidence: For each query, the search joined hundreds of index bitmaps, copied out nearly half of a block's vectors and built a data frame of its own.
Fix: The index holds each substring's neighbourhood ready, and 16 queries at a time share one lookup and one matrix product; the best rows are still ranked by their exact scores.
Effect: at 0.6 GB of input CPU 208 -> 168 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 38 -> 44 MB; at 6 GB of input CPU 6416 -> 2380 s, shuffle 13.52 -> 13.52 GB, spill 20.69 -> 17.05 GB, read 0.51 -> 0.51 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 1275 -> 1342 MB; with hot keys, at 0.6 GB of input CPU 183 -> 146 s, shuffle 0.16 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 40 -> 38 MB.

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: At most about so many vectors teach the rotation and the radius; the index holds all.
 SAMPLE = 8_000
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 1_024
+#: Queries of a block that are compared with its rows together.
+QUERIES_AT_ONCE = 16
 TABLES = 8
 #: Share of a sample vector's true neighbours that the radius must cover.
 COVERAGE = 0.98
@@ -77,18 +79,23 @@ def _pack(rows: DataFrame, per_block: int, n: int, name: str, dims: int) -> Data
 
 
 class _SubstringIndex:
-    """For each table and substring value, a bitmap of the block's rows that hold it."""
-
-    def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.bitmaps = np.stack([np.packbits(codes[:, t] == np.arange(256)[:, None], axis=1) for t in range(TABLES)])
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Places of all codes that differ from ``code`` in at most ``radius`` bits."""
-        near = np.bitwise_count(np.arange(256, dtype=np.uint8) ^ code[:, None]) <= radius // TABLES
-        hits = np.bitwise_or.reduce([np.bitwise_or.reduce(self.bitmaps[t][near[t]], axis=0) for t in range(TABLES)])
+    """For each table and substring value, a bitmap of the block's rows that hold it or a value
+    so near to it that their codes may lie within ``radius`` bits."""
+
+    def __init__(self, codes: np.ndarray, radius: int):
+        self.codes, self.radius, values = codes.view(np.uint64)[:, 0], radius, np.arange(256)
+        self.bitmaps = np.stack([np.packbits(codes[:, t] == values[:, None], axis=1) for t in range(TABLES)])
+        for _ in range(radius // TABLES):  # each round adds the rows one bit farther away
+            nearer = self.bitmaps.copy()
+            for bit in range(8):
+                self.bitmaps |= nearer[:, values ^ (1 << bit)]
+
+    def within(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the rows that the tables give for any of ``codes``, and for each code which of
+        them differ from it in at most ``radius`` bits; no other row does."""
+        hits = np.bitwise_or.reduce([np.bitwise_or.reduce(self.bitmaps[t][codes[:, t]], axis=0) for t in range(TABLES)])
         found = np.flatnonzero(np.unpackbits(hits, count=len(self.codes)))
-        return found[np.bitwise_count(self.codes[found] ^ code).sum(axis=1) <= radius]
+        return found, np.bitwise_count(self.codes[found] ^ codes.view(np.uint64)) <= self.radius
 
 
 def _search(pairs: Iterator[pd.DataFrame], learned: tuple, dims: int, k: int) -> Iterator[pd.DataFrame]:
@@ -97,20 +104,36 @@ def _search(pairs: Iterator[pd.DataFrame], learned: tuple, dims: int, k: int) ->
         for _, pair in batch.iterrows():
             ids, queries = (np.frombuffer(pair[c], dtype=np.int64) for c in ("r_ids", "q_ids"))
             x, q = (np.frombuffer(pair[c]).reshape(-1, dims) for c in ("r_vectors", "q_vectors"))
-            index, out = _SubstringIndex(_codes(x, rotation, centre)), []
-            for query, vector, code in zip(queries, q, _codes(q, rotation, centre)):
-                found = index.within(code, radius)
-                found = found[ids[found] != query]
-                if len(found) < k:  # too few within the radius: rank the whole block
-                    found = np.flatnonzero(ids != query)
-                scores = x[found] @ vector
-                if len(found) > k:
-                    best = scores >= np.partition(scores, -k)[-k] - 1e-9
-                    found = found[best]
-                scores = (x[found] * vector).sum(axis=1)
-                order = np.lexsort([ids[found], -scores])[:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[found][order], "score": scores[order]}))
-            yield pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            index, codes = _SubstringIndex(_codes(x, rotation, centre), radius), _codes(q, rotation, centre)
+            longest = np.sqrt(np.einsum("ij,ij->i", x, x).max())
+            parts = [slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(q), QUERIES_AT_ONCE)]
+            yield pd.concat([_rank(index, ids, x, longest, queries[s], q[s], codes[s], k) for s in parts])
+
+
+def _rank(index: _SubstringIndex, ids: np.ndarray, x: np.ndarray, longest: float, queries: np.ndarray,
+          q: np.ndarray, codes: np.ndarray, k: int) -> pd.DataFrame:
+    """The best ``k`` rows of a block for each of a few queries, which share one matrix product."""
+    found, near = index.within(codes)
+    near &= ids[found] != queries[:, None]
+    few = near.sum(axis=1) < k
+    if few.any():  # too few within the radius: rank the whole block
+        whole = np.zeros((len(q), len(ids)), dtype=bool)
+        whole[:, found] = near
+        whole[few] = ids != queries[few, None]
+        found, near = np.arange(len(ids)), whole
+    rough = np.where(near, q @ x[found].T, -np.inf)
+    # The product rounds otherwise than the scores below, by far less than this.
+    least = np.partition(rough, -k, axis=1)[:, -k] if len(found) > k else np.full(len(q), -np.inf)
+    least = least - 1e-12 * longest * np.linalg.norm(q, axis=1)
+    places, scores = [], []
+    for vector, own, row, enough in zip(q, near, rough, least):
+        best = found[own & (row >= enough)]
+        exact = (x[best] * vector).sum(axis=1)
+        order = np.lexsort([ids[best], -exact])[:k]
+        places.append(best[order])
+        scores.append(exact[order])
+    return pd.DataFrame({"query_id": np.repeat(queries, [len(p) for p in places]), "vec_id": ids[np.concatenate(places)],
+                         "score": np.concatenate(scores)})
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

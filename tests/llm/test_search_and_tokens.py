@@ -37,6 +37,35 @@ def test_nearest_vectors_reach_the_full_scan(spark):
     assert nearest.nearest_vectors(few.where("vec_id > 5000"), few, k=20).count() == 0
 
 
+@pytest.mark.parametrize("radius", [0, 7, 8, 20, 31, 64])
+def test_index_finds_all_codes_within_the_radius_of_several(radius):
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 256, size=(501, 8), dtype=np.uint8)
+    wanted = codes[:9] ^ (rng.random(size=(9, 8)) < 0.3).astype(np.uint8)  # some bits off
+    found, near = nearest._SubstringIndex(codes, radius).within(wanted)
+    distance = np.bitwise_count(wanted[:, None] ^ codes).sum(axis=2)
+    got = np.zeros(distance.shape, dtype=bool)
+    got[:, found] = near
+    assert (got == (distance <= radius)).all()
+    assert len(found) < len(codes) or radius > 15
+
+
+def test_large_vectors_rank_by_their_exact_scores():
+    rng = np.random.default_rng(5)
+    x = 1e6 * rng.normal(size=(400, 16))
+    x[50:90] = x[50]
+    ids, bits = np.arange(400), rng.integers(0, 256, size=(400, 8), dtype=np.uint8)
+    for radius in (0, 30, 64):  # too few rows within the radius, some, all
+        longest = np.linalg.norm(x, axis=1).max()
+        got = nearest._rank(nearest._SubstringIndex(bits, radius), ids, x, longest, ids[45:60], x[45:60], bits[45:60], 5)
+        for q in range(45, 60):
+            near = np.bitwise_count(bits ^ bits[q]).sum(axis=1) <= radius
+            near[q] = False
+            near = near if near.sum() >= 5 else ids != q
+            scores = (x * x[q]).sum(axis=1)
+            assert got.vec_id[got.query_id == q].tolist() == [i for i in np.lexsort([ids, -scores]) if near[i]][:5]
+
+
 def test_tokens_equal_encoding_whole_texts(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR")
