maintain_audience_copy: a run finds its export lines without a shuffle

Symptom: Keeping the audience copy shuffled 351 MB for 0.03 GB of tables.
Evidence: Every run shuffled all export lines, twice, to join them with the few exports that it applies, as Spark could not tell how small that list is.
Fix: The list of waiting exports is written as a table, so Spark knows its size and sends it to the lines while it is under the broadcast threshold; a longer list is joined by a shuffle as before.
Effect: at 1 GB of input CPU 707 -> 635 s, shuffle 3.77 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 2169 -> 2118 s, shuffle 22.63 -> 15.17 GB, spill 0.31 -> 0.00 GB, read 7.41 -> 7.41 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 2282 -> 839 MB; with hot keys, at 1 GB of input CPU 613 -> 671 s, shuffle 3.76 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sendready.functions import blank_to_null, is_live
 from sendready.operators.merge import side_by_side
 from sendready.plans.exports import _LINES_CTE, KEY, VALUE_COLUMNS, quarantined_lines
-from sendready.session import materialise
+from sendready.session import run_dir
 from sendready.sources.exports import TEXT_COLUMNS, data_lines, keyed_rows
 from sendready.sources.parts import add_rows, read_or_empty, rows_of
+from sendready.sources.versioned import VersionedTable
 
 ROWS = ("audience_row_id string, subscriber_key string, email string, country string, added_date timestamp_ntz, "
         "_deleted boolean, _synced timestamp, change string, attempt string, campaign_id string")
@@ -107,7 +108,10 @@ class AudienceCopy:
         new = (raw.select("campaign_id", "exported_at").distinct().join(last, "campaign_id", "left")
                .where(F.col("last").isNull() | (F.col("exported_at") > F.col("last"))))
         turn = F.row_number().over(Window.partitionBy("campaign_id").orderBy("exported_at"))
-        waiting = materialise(new.select("campaign_id", "exported_at", turn.alias("turn")))
+        # Spark knows the size of a written table: while it is small, the lines are not shuffled to meet it.
+        table = VersionedTable(self.spark, run_dir(self.spark, "waiting_exports"))
+        table.write(new.select("campaign_id", "exported_at", turn.alias("turn")))
+        waiting = table.read()
         for turn in range(1, (waiting.agg(F.max("turn")).first()[0] or 0) + 1):
             self._run(raw, waiting.where(F.col("turn") == turn).drop("turn"))
 

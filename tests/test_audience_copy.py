@@ -77,6 +77,28 @@ def test_only_campaigns_with_a_new_export_are_written(spark, tmp_path):
     assert {(r.campaign_id, r.change) for r in copy.current().collect()} == {("A", "inserted"), ("B", "unchanged")}
 
 
+def test_export_lines_are_not_shuffled_to_find_those_of_a_run(spark, tmp_path):
+    raw = spark.createDataFrame(sum(DAYS, []), SCHEMAS["audience_export"])
+    copy, plans = AudienceCopy(spark, str(tmp_path / "copy")), []
+
+    def plan_only(lines, exports):
+        found = lines.join(exports, ["campaign_id", "exported_at"], "left_semi")
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+    copy._run = plan_only
+    copy.apply_exports(raw)
+    assert len(plans) == 4
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p and "hashpartitioning" not in p for p in plans)
+
+
+def test_lines_without_a_campaign_load_nothing(spark, tmp_path):
+    lines = [(f, n, t, None, *rest) if n == 2 else (f, n, t, c, *rest) for f, n, t, c, *rest in DAYS[0]]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["audience_export"])
+    copy = AudienceCopy(spark, str(tmp_path / "copy"))
+    copy.apply_exports(spark.createDataFrame(lines, schema))
+    assert {(r.campaign_id, r.inserted, r.live_rows) for r in copy.runs().collect()} == {("A", 2, 2), (None, 0, 0)}
+    assert {r.subscriber_key for r in copy.current().collect()} == {"k1", "k3"}
+
+
 def test_history_keeps_a_version_without_a_row_id(spark):
     snap = spark.createDataFrame([("A", None, "x"), ("A", "r1", None)], "c string, id string, v string")
     history = apply_snapshot_to_history(None, snap, ["c", "id"], ["v"], at(1))
