@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from sendready.operators.merge import side_by_side
 from sendready.plans.repair import REPAIRED_AUDIENCE_SQL
-from sendready.session import materialise
+from sendready.session import materialise, run_dir
 from sendready.sources.parts import PartedTable, checksum
+from sendready.sources.versioned import VersionedTable
 
 MIRROR_COLUMNS = ["campaign_id", "subscriber_key", "email"]
 MIRROR_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MIRROR_COLUMNS])
@@ -53,7 +54,10 @@ def publish_mirror(repaired: DataFrame, destination: PartedTable, campaigns: Dat
     Rows without a key fail and are not written.  With ``campaigns``, of which alone ``repaired``
     has rows, the destination keeps what it holds of all others."""
     rows = repaired.where(F.col("subscriber_key").isNotNull()).select(*MIRROR_COLUMNS)
-    changed = materialise(destination.differing(rows, campaigns))
+    # Spark knows the size of a written table: while it is small, the rows are not shuffled by campaign to meet it.
+    table = VersionedTable(destination.spark, run_dir(destination.spark, "changed_campaigns"))
+    table.write(destination.differing(rows, campaigns))
+    changed = table.read()
     counters = materialise(publish_counters(repaired, changed, destination.read(changed)))
     if not changed.isEmpty():
         destination.replace(rows, changed)

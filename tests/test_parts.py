@@ -25,6 +25,28 @@ def test_publish_writes_only_changed_campaigns(spark, tmp_path):
     assert sorted(map(tuple, dest.read().collect()), key=str) == sorted(changed, key=str)
 
 
+def test_rows_are_not_shuffled_to_find_those_of_changed_campaigns(spark, tmp_path):
+    rows = spark.createDataFrame([("A", "k1", "a@x"), ("B", "k1", "a@x")], MIRROR)
+    dest, plans = publish.destination_table(spark, str(tmp_path)), []
+
+    def plan_only(new, changed):
+        found = new.join(changed, "campaign_id", "left_semi")
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+    dest.replace = plan_only
+    publish.publish_mirror(rows, dest)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_rows_without_a_campaign_are_counted_and_not_published(spark, tmp_path):
+    rows = spark.createDataFrame([("A", "k1", "a@x"), (None, "k2", "b@x"), (None, None, None)], MIRROR)
+    dest = publish.destination_table(spark, str(tmp_path))
+    for updated in (1, 0):
+        got = {tuple(r) for r in publish.publish_mirror(rows, dest).collect()}
+        assert got == {("A", "completed", 1, 1, updated, 0), (None, "failed", 2, 1, 0, 1)}
+        assert [tuple(r) for r in dest.read().collect()] == [("A", "k1", "a@x")]
+    assert publish.publish_mirror(rows.limit(0), dest).count() == 0 and dest.read().count() == 0
+
+
 def test_import_writes_only_touched_buckets(spark, small, tmp_path):
     ds, target = DataSet(spark, small), str(tmp_path / "copy")
     want = duckdb_frame(small, exports.UPSERT_PARTS_SQL)
